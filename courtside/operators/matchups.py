@@ -65,11 +65,12 @@ def _id_part(parts, i: int):
     return F.try_element_at(parts, F.lit(i))
 
 
-def parse_matchup_ids(requests: DataFrame) -> DataFrame:
+def parse_matchup_ids(requests: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """Split `id` = 'season_t1_t2' into integers, keeping the written team order.
 
     An id that is not exactly three unsigned integers separated by
-    underscores raises an error (it is never silently dropped).
+    underscores raises an error (it is never silently dropped). Columns in
+    `keep` are carried along unchanged.
     """
     parts = F.split(F.col("id"), "_", -1)
     ok = (F.size(parts) == 3)
@@ -85,17 +86,21 @@ def parse_matchup_ids(requests: DataFrame) -> DataFrame:
         part(1, "int").alias("season"),
         part(2, "bigint").alias("t1"),
         part(3, "bigint").alias("t2"),
+        *keep,
     )
 
 
-def scoring_matchups(requests: DataFrame, profile: DataFrame) -> DataFrame:
+def scoring_matchups(requests: DataFrame, profile: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """Differentials for every request row, kept even when a profile is missing.
 
-    When either team has no profile the row keeps only `id`; season, t1, t2
-    and every differential are null.
+    When either team has no profile the row keeps only `id` (and any `keep`
+    columns, carried on the same row); season, t1, t2 and every differential
+    are null. Profiles are looked up with two equi-joins on (season, team);
+    adaptive execution broadcasts the profile when its measured size allows
+    and otherwise shuffles both sides on the team key.
     """
     p1, p2 = _sides(profile, FEATURES)
-    parsed = parse_matchup_ids(requests)
+    parsed = parse_matchup_ids(requests, keep)
     joined = parsed.join(p1, ["season", "t1"], "left").join(p2, ["season", "t2"], "left")
     both = F.col("_t1_present").isNotNull() & F.col("_t2_present").isNotNull()
     return joined.select(
@@ -104,6 +109,7 @@ def scoring_matchups(requests: DataFrame, profile: DataFrame) -> DataFrame:
         F.when(both, F.col("t1")).alias("t1"),
         F.when(both, F.col("t2")).alias("t2"),
         *[F.when(both, c).alias(name) for c, name in zip(stat_differentials(), DIFF_FEATURES)],
+        *keep,
     )
 
 
