@@ -57,8 +57,13 @@ def training_matchups(tourney: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 def complete_cases(df: DataFrame, features: list[str] = DIFF_FEATURES) -> DataFrame:
-    """Rows that have every feature (no null)."""
-    return df.dropna(how="any", subset=features)
+    """Rows that have every feature (no null).
+
+    The test is one predicate over an array of the features rather than one
+    IS NOT NULL per column: with 28 conjuncts over joined, aliased
+    differences the optimizer's constraint inference grows without bound.
+    """
+    return df.where(has_all_features(features))
 
 
 def _id_part(parts, i: int):
@@ -138,11 +143,8 @@ def training_summary(train: DataFrame, n_features: int = len(FEATURES)) -> DataF
 
 
 def has_all_features(features: list[str] = DIFF_FEATURES):
-    """True when every feature column is non-null."""
-    cond = F.lit(True)
-    for c in features:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+    """True when every feature column is non-null (a single array predicate)."""
+    return F.forall(F.array(*[F.col(c).cast("double") for c in features]), lambda x: x.isNotNull())
 
 
 def scoring_coverage(scoring: DataFrame) -> DataFrame:

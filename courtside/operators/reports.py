@@ -132,3 +132,17 @@ def closest_matchups(scored: DataFrame, n: int = 20, max_gap: float = 4) -> Data
     return top.select(
         pos.cast("int").alias("position"), "id", "season", "pred", (F.col("pred") - 0.5).alias("edge")
     )
+
+
+def feature_importance(coefs: DataFrame) -> DataFrame:
+    """Rank features by mean absolute coefficient over fitted models.
+
+    `coefs` holds (term, coefficient) rows, one per model and feature.
+    feature is the term without its `diff_` prefix and with underscores as
+    spaces; rank 1 is the least important (ties by feature).
+    """
+    label = F.replace(F.regexp_replace("term", "^diff_", ""), F.lit("_"), F.lit(" "))
+    imp = coefs.groupBy(label.alias("feature")).agg(F.avg(F.abs("coefficient")).alias("importance"))
+    # One row per feature: a single window partition is small.
+    rank = F.row_number().over(Window.orderBy("importance", "feature")).cast("int")
+    return imp.select("feature", "importance", rank.alias("rank"))

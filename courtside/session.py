@@ -55,3 +55,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return f"{root.rstrip('/')}/courtside/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "table"):
+    """Compute `df` once into a Parquet table under the shared work folder and read it back.
+
+    This cuts the lineage like `checkpoint()`, so a lost executor never
+    forces the upstream plan to be recomputed, but the re-read plan carries
+    no record of the original one: `Dataset.checkpoint()` keeps the source
+    plan's inferred constraints, which for the wide, self-joined matchup
+    plans exhaust the driver's memory.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
