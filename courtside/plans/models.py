@@ -136,3 +136,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     train = training_rows(Tables(spark, data_dir))
     oof = va.oof_predictions(train)
     return va.model_comparison(va.walk_forward_scores(oof), va.kfold_scores(train), va.mean_blend_scores(oof))
+
+
+def walk_forward_season_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward metrics per learner and validated season (the rows behind their season mean)."""
+    return va.per_season_scores(va.oof_predictions(training_rows(Tables(spark, data_dir))))
