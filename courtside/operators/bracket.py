@@ -353,3 +353,45 @@ def search_teams(field: DataFrame, text: str, exclude: DataFrame | int | None =
 def region_table(spark: SparkSession) -> DataFrame:
     """Region letter to display name."""
     return spark.createDataFrame(list(REGION_NAMES.items()), "region string, region_name string")
+
+
+# DuckDB SQL over the raw tables, used by the tests.
+
+BRACKET_FIELD_SQL = """
+WITH s AS (
+    SELECT season, substr(seed, 1, 1) AS seed_region, substr(seed, 2, 2)::INTEGER AS seed_num, seed, team_id
+    FROM tourney_seeds
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY season, seed_region, seed_num ORDER BY seed, team_id) AS rn FROM s
+)
+SELECT r.season, r.seed_region, r.seed_num, r.seed, r.team_id,
+       coalesce(t.team_name, 'Team ' || r.team_id::VARCHAR) AS name
+FROM ranked r LEFT JOIN teams t ON t.team_id = r.team_id
+WHERE rn = 1
+"""
+
+FIRST_ROUND_SQL = f"""
+WITH field AS ({BRACKET_FIELD_SQL}),
+tpl AS (SELECT * FROM (VALUES {", ".join(f"({i}, {a}, {b})" for i, (a, b) in enumerate(FIRST_ROUND_PAIRS))})
+        t(pos, s1, s2)),
+games AS (
+    SELECT a.season, a.seed_region AS region, tpl.pos, a.team_id AS t1, b.team_id AS t2,
+           a.seed_num AS t1_seed, b.seed_num AS t2_seed
+    FROM tpl JOIN field a ON a.seed_num = tpl.s1
+    JOIN field b ON b.season = a.season AND b.seed_region = a.seed_region AND b.seed_num = tpl.s2
+)
+SELECT season, region, (row_number() OVER (PARTITION BY season, region ORDER BY pos) - 1)::INTEGER AS slot,
+       t1, t2, t1_seed, t2_seed
+FROM games
+"""
+
+SEARCH_TEAMS_SQL = f"""
+WITH field AS ({BRACKET_FIELD_SQL}),
+season_field AS (SELECT * FROM field WHERE season = 2026),
+excluded AS (SELECT team_id FROM season_field WHERE seed_region = 'W' AND seed_num = 1)
+SELECT row_number() OVER (ORDER BY seed_region, seed_num, team_id)::INTEGER AS position,
+       team_id, name, seed_region, seed_num
+FROM season_field
+WHERE contains(lower(name), 'or') AND team_id NOT IN (SELECT team_id FROM excluded)
+"""

@@ -146,3 +146,30 @@ def feature_importance(coefs: DataFrame) -> DataFrame:
     # One row per feature: a single window partition is small.
     rank = F.row_number().over(Window.orderBy("importance", "feature")).cast("int")
     return imp.select("feature", "importance", rank.alias("rank"))
+
+
+# DuckDB SQL over the raw tables, used by the tests.
+
+SEED_MATCHUP_RATES_SQL = """
+WITH s AS (SELECT season, team_id, substr(seed, 2, 2)::INTEGER AS seed_num FROM tourney_seeds),
+g AS (
+    SELECT ws.seed_num AS w_seed, ls.seed_num AS l_seed
+    FROM tourney_results r
+    JOIN s ws ON ws.season = r.season AND ws.team_id = r.w_team_id
+    JOIN s ls ON ls.season = r.season AND ls.team_id = r.l_team_id
+)
+SELECT least(w_seed, l_seed) AS better_seed, greatest(w_seed, l_seed) AS worse_seed, count(*)::BIGINT AS games,
+       avg((w_seed < l_seed)::DOUBLE) AS better_seed_win_rate
+FROM g GROUP BY 1, 2
+"""
+
+SEED_MATCHUP_MATRIX_SQL = f"""
+WITH rates AS ({SEED_MATCHUP_RATES_SQL}),
+b AS (SELECT range::INTEGER AS better_seed FROM range(1, 17))
+SELECT b.better_seed,
+       {", ".join(
+           f"max(CASE WHEN r.worse_seed = {k} AND {k} > b.better_seed THEN r.better_seed_win_rate END) AS worse_{k}"
+           for k in range(1, 17))}
+FROM b LEFT JOIN rates r ON r.better_seed = b.better_seed
+GROUP BY b.better_seed
+"""
