@@ -42,6 +42,7 @@ def team_profile(
     profile_seeds: DataFrame | None = None,
     n_games: int = 10,
     day_cutoff: int = SELECTION_DAY,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """One row per team-season with detailed games: num_games, seed_region and the 28 stats.
 
@@ -51,9 +52,17 @@ def team_profile(
     season that has none yet. Every feature table is keyed by (season,
     team_id) and left-joined, so a team without a seed, ranking or coach row
     gets nulls for those features.
+
+    `stats`, when given, is `team_season_stats(detailed)` computed once
+    beforehand (for example written to shared storage). The season stats
+    feed four consumers (the profile itself, schedule strength, adjusted
+    efficiency and league averages), each of which prunes different columns,
+    so Spark cannot share one computation between them; passing the stored
+    table keeps the game table to two scans (stats aside).
     """
     views = box_score_views(detailed)
-    stats = team_season_stats_from_views(views)
+    if stats is None:
+        stats = team_season_stats_from_views(views)
     form = recent_form_from_views(views, n_games)
     seed_table = profile_seeds if profile_seeds is not None else parse_seeds(seeds)
     seed_cols = seed_table.select("season", "team_id", "seed_num", "seed_region")

@@ -24,8 +24,9 @@ def prediction_histogram(preds: DataFrame, col: str = "pred", bins: int = 60) ->
     aggregate keyed by bin.
     """
     spark = preds.sparkSession
-    mn = preds.select(F.min(col)).scalar()
-    mx = preds.select(F.max(col)).scalar()
+    # One scalar subquery for both ends, so the input is scanned once for them.
+    ends = preds.select(F.struct(F.min(col).alias("mn"), F.max(col).alias("mx"))).scalar()
+    mn, mx = ends.getField("mn"), ends.getField("mx")
     lo = F.when(mn == mx, mn - F.lit(0.5)).otherwise(mn)
     hi = F.when(mn == mx, mx + F.lit(0.5)).otherwise(mx)
     width = (hi - lo) / F.lit(float(bins))

@@ -14,13 +14,16 @@ from courtside.operators import matchups as mu
 from courtside.operators import profile as pr
 from courtside.operators import schedule as sc
 from courtside.operators import seeds as se
+from courtside.session import materialize
 from courtside.sources.tables import Tables
 
 
 def profile_of(t: Tables, profile_seeds: DataFrame | None = None) -> DataFrame:
+    """The team profile, with the season stats computed once and stored under the work folder."""
+    stats = materialize(ga.team_season_stats(t.detailed_results), "season-stats")
     return pr.team_profile(
         t.detailed_results, t.compact_results, t.tourney_seeds, t.system_rankings, t.team_coaches,
-        profile_seeds=profile_seeds,
+        profile_seeds=profile_seeds, stats=stats,
     )
 
 
