@@ -141,3 +141,28 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_season_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward metrics per learner and validated season (the rows behind their season mean)."""
     return va.per_season_scores(va.oof_predictions(training_rows(Tables(spark, data_dir))))
+
+
+# DuckDB SQL over the raw tables, used by the tests.
+
+_COMPLETE_TRAINING_SQL = (
+    f"SELECT * FROM ({mu.TRAINING_MATCHUPS_SQL}) t WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in DIFF_FEATURES)
+)
+
+WALK_FORWARD_FOLDS_SQL = f"""
+WITH c AS ({_COMPLETE_TRAINING_SQL}),
+per AS (SELECT season, count(*)::BIGINT AS n_rows FROM c GROUP BY season),
+ranked AS (SELECT *, row_number() OVER (ORDER BY season) AS k FROM per),
+vals AS (SELECT season AS val_season FROM ranked WHERE k > 5)
+SELECT v.val_season, r.season, CASE WHEN r.season = v.val_season THEN 'validate' ELSE 'train' END AS role, r.n_rows
+FROM vals v JOIN ranked r ON r.season <= v.val_season
+"""
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH c AS ({_COMPLETE_TRAINING_SQL}),
+s AS (SELECT {", ".join(f"avg({c}) AS m_{c}, coalesce(nullif(stddev_pop({c}), 0), 1) AS s_{c}" for c in DIFF_FEATURES)}
+      FROM c WHERE season <= {STANDARDIZE_FIT_UNTIL})
+SELECT season, day_num, t1, t2, label, {", ".join(f"(c.{c} - s.m_{c}) / s.s_{c} AS {c}" for c in DIFF_FEATURES)}
+FROM c, s
+"""
