@@ -67,6 +67,15 @@ BOOSTING = LearnerSpec("boosting", {"rounds": 200, "max_depth": 3, "learning_rat
 LEARNERS = (LOGISTIC, FOREST, BOOSTING)
 
 
+# Relative fit cost, used to submit the slowest fits first so the pool does not end on one long fit.
+FIT_COST = {"boosting": 3, "forest": 2, "logistic": 1}
+
+
+def slowest_first(tasks, spec_of, size_of=lambda t: 0):
+    """Order fit tasks by learner cost, then by training size, largest first."""
+    return sorted(tasks, key=lambda t: (-FIT_COST.get(spec_of(t).name, 0), -size_of(t)))
+
+
 def parallel_map(fn, items, parallelism: int = DEFAULT_PARALLELISM) -> list:
     """Apply `fn` to every item from a pool of driver threads, keeping item order.
 
@@ -253,23 +262,35 @@ class CalibratedLearner:
         return cls(meta["name"], members)
 
 
-def calibrate(spec: LearnerSpec, folded: DataFrame, k: int = 5, features: list[str] = DIFF_FEATURES,
-              label: str = "label", fold: str = "fold", parallelism: int = DEFAULT_PARALLELISM
-              ) -> CalibratedLearner:
-    """Fit `spec` on all folds but one and an isotonic map on the held-out fold, k times.
+def calibrate_all(specs, folded: DataFrame, k: int = 5, features: list[str] = DIFF_FEATURES,
+                  label: str = "label", fold: str = "fold", parallelism: int = DEFAULT_PARALLELISM
+                  ) -> list[CalibratedLearner]:
+    """One `CalibratedLearner` per spec; all k x len(specs) fits share one pool of threads.
 
-    `folded` carries a fold number in 0..k-1 per row (see `stratified_folds`).
+    For each fold j the learner is fitted on the other folds and an isotonic
+    map is fitted from its score on fold j to the label. `folded` carries a
+    fold number in 0..k-1 per row (see `stratified_folds`).
     """
 
-    def one(j: int):
+    def one(task):
+        spec, j = task
         learner = fit_learner(spec, folded.where(F.col(fold) != j), features, label)
         held = learner.transform(folded.where(F.col(fold) == j), prob=None, score="_score")
         iso = IsotonicRegression(featuresCol="_score", labelCol=LABEL_COL, isotonic=True).fit(
             held.select("_score", F.col(label).cast("double").alias(LABEL_COL))
         )
-        return learner, iso
+        return (spec.name, j), (learner, iso)
+
+    tasks = slowest_first([(spec, j) for spec in specs for j in range(k)], lambda t: t[0])
+    fitted = dict(parallel_map(one, tasks, parallelism))
+    return [CalibratedLearner(spec.name, [fitted[(spec.name, j)] for j in range(k)]) for spec in specs]
+
 
-    return CalibratedLearner(spec.name, parallel_map(one, range(k), parallelism))
+def calibrate(spec: LearnerSpec, folded: DataFrame, k: int = 5, features: list[str] = DIFF_FEATURES,
+              label: str = "label", fold: str = "fold", parallelism: int = DEFAULT_PARALLELISM
+              ) -> CalibratedLearner:
+    """Fit `spec` on all folds but one and an isotonic map on the held-out fold, k times."""
+    return calibrate_all([spec], folded, k, features, label, fold, parallelism)[0]
 
 
 # --- small metadata files ----------------------------------------------------------------------
