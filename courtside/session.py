@@ -65,8 +65,15 @@ def materialize(df, name: str = "table"):
     no record of the original one: `Dataset.checkpoint()` keeps the source
     plan's inferred constraints, which for the wide, self-joined matchup
     plans exhaust the driver's memory.
+
+    Without `spark.checkpoint.dir` the table is persisted (memory, then
+    disk) instead; lost partitions are then recomputed from the lineage.
     """
     spark = df.sparkSession
+    if not use_checkpoint_dir(spark):
+        from pyspark import StorageLevel
+
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
