@@ -61,7 +61,8 @@ def build_features(spark: SparkSession, data_dir: str, out_dir: str, fmt: str =
     The team profile is computed once (written to the shared work folder)
     and feeds both tables. Both are written under `out_dir` (`train`,
     `scoring`) and returned as read back from there, together with the
-    training summary counts, which are also logged.
+    training summary counts (games, features, seasons, rows per label),
+    which are written as `training_summary` and logged.
     """
     t = Tables(spark, data_dir, fmt)
     profile = materialize(profile_of(t), "profile")
@@ -71,7 +72,9 @@ def build_features(spark: SparkSession, data_dir: str, out_dir: str, fmt: str =
     write_table(scoring, f"{out_dir}/scoring", sink)
     train_back = read_written(spark, f"{out_dir}/train", TRAIN_SCHEMA, sink)
     scoring_back = read_written(spark, f"{out_dir}/scoring", SCORING_SCHEMA, sink)
-    summary = mu.training_summary(train_back).first().asDict()
+    summary_table = mu.training_summary(train_back)
+    write_table(summary_table, f"{out_dir}/training_summary", sink)
+    summary = summary_table.first().asDict()
     log.info("training table: %s", summary)
     return FeatureTables(train_back, scoring_back, summary)
 
