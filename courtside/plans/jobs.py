@@ -38,10 +38,6 @@ SCORING_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in DIFF_FEATURES]
 )
 PREDICTION_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("pred", T.DoubleType())])
-COMPARISON_SCHEMA = T.StructType(
-    [T.StructField("scheme", T.StringType()), T.StructField("model", T.StringType())]
-    + [T.StructField(m, T.DoubleType()) for m in va.METRICS]
-)
 
 # Season scored by `forecast_season` when none is given.
 FORECAST_SEASON = 2027
