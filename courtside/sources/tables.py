@@ -89,15 +89,21 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 def ingest_raw_tables(spark: SparkSession, data_dir: str, dest_dir: str, fmt: str = "parquet") -> DataFrame:
     """Store every raw table unchanged under `dest_dir` and report its row count.
 
-    Each table is read by name with declared types (failing on a missing table
-    or column), written as Parquet to `dest_dir/<name>`, and counted from the
-    stored copy, so the count is the number of rows stored.
+    Each table is read by name with declared types (failing on a missing
+    table or column) and written as Parquet to `dest_dir/<name>.parquet`,
+    so `Tables(spark, dest_dir)` reads the stored copies. Tables with a
+    `season` column are partitioned by it, so a job that needs some seasons
+    reads only their files. Counts come from the stored copies, so they are
+    the numbers of rows stored.
     """
     counts = []
-    for name in RAW_TABLES:
+    for name, schema in RAW_TABLES.items():
         df = read_table(spark, data_dir, name, fmt)
-        out = f"{dest_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(out)
+        out = table_path(dest_dir, name)
+        writer = df.write.mode("overwrite")
+        if "season" in schema.fieldNames():
+            writer = writer.partitionBy("season")
+        writer.parquet(out)
         counts.append(
             spark.read.parquet(out).agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("table_name"), "row_count")

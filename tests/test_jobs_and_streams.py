@@ -75,3 +75,14 @@ def test_feature_job_writes_and_returns_the_matchup_tables(spark, odd_dir, scrat
     assert_frames_match(out.scoring.toPandas(), mu.scoring_matchups(t.matchup_requests, profile).toPandas())
     assert out.summary["n_games"] == out.train.count()
     assert out.scoring.count() == t.matchup_requests.count()
+
+
+def test_ingested_tables_read_back_unchanged(spark, odd_dir, scratch_dir):
+    dest = os.path.join(scratch_dir, "raw")
+    counts = {r["table_name"]: r["row_count"] for r in tb.ingest_raw_tables(spark, odd_dir, dest).collect()}
+    src, stored = tb.Tables(spark, odd_dir), tb.Tables(spark, dest)
+    for name in tb.RAW_TABLES:
+        a = getattr(src, name)
+        b = getattr(stored, name)
+        assert counts[name] == a.count()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
