@@ -19,12 +19,18 @@ from courtside.sources.tables import Tables
 
 
 def profile_of(t: Tables, profile_seeds: DataFrame | None = None) -> DataFrame:
-    """The team profile, with the season stats computed once and stored under the work folder."""
+    """The team profile, computed once and stored under the work folder.
+
+    The season stats are stored first (four parts of the profile read
+    them), then the profile itself: every matchup table joins it twice (once
+    per side), and Spark cannot share the two copies of so wide a plan.
+    """
     stats = materialize(ga.team_season_stats(t.detailed_results), "season-stats")
-    return pr.team_profile(
+    profile = pr.team_profile(
         t.detailed_results, t.compact_results, t.tourney_seeds, t.system_rankings, t.team_coaches,
         profile_seeds=profile_seeds, stats=stats,
     )
+    return materialize(profile, "profile")
 
 
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:

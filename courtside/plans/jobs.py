@@ -61,7 +61,7 @@ def build_features(spark: SparkSession, data_dir: str, out_dir: str, fmt: str =
     which are written as `training_summary` and logged.
     """
     t = Tables(spark, data_dir, fmt)
-    profile = materialize(profile_of(t), "profile")
+    profile = profile_of(t)
     train = mu.training_matchups(t.tourney_results, profile)
     scoring = mu.scoring_matchups(t.matchup_requests, profile)
     write_table(train, f"{out_dir}/train", sink)
@@ -112,7 +112,7 @@ def season_scoring(t: Tables, season: int) -> DataFrame:
     pushes into the scan.
     """
     seeds = se.resolve_seeds(t.tourney_seeds, t.system_rankings).where(F.col("season") == season)
-    profile = materialize(profile_of(t, profile_seeds=seeds).where(F.col("season") == season), "profile")
+    profile = profile_of(t, profile_seeds=seeds).where(F.col("season") == season)
     requests = t.matchup_requests.where(F.col("id").startswith(f"{season}_"))
     return mu.impute_neutral(mu.scoring_matchups(requests, profile))
 

@@ -30,12 +30,10 @@ STANDARDIZE_FIT_UNTIL = 2018
 def training_rows(t: Tables, profile: DataFrame | None = None) -> DataFrame:
     """Complete labelled training rows, computed once and checkpointed.
 
-    The team profile is checkpointed first: it is the widest plan of the
-    library (six feature tables joined on the team-season key) and both the
-    training and the scoring tables start from it.
+    The team profile comes from `profile_of`, which stores it once.
     """
     if profile is None:
-        profile = materialize(profile_of(t))
+        profile = profile_of(t)
     train = mu.complete_cases(mu.training_matchups(t.tourney_results, profile))
     return materialize(train.select(*GAME_KEY, "label", *DIFF_FEATURES))
 
