@@ -41,8 +41,9 @@ FEATURES_COL = "_features"
 LABEL_COL = "_label"
 _RAW, _PROB, _PRED = "_raw", "_prob", "_pred"
 
-# Concurrent fits submitted by the fold loops.
-DEFAULT_PARALLELISM = 8
+# Concurrent fits submitted by the fold loops; small fits are bound by per-job latency, not CPU,
+# so more fits than cores keeps the executors busy.
+DEFAULT_PARALLELISM = 16
 
 
 @dataclass(frozen=True)
