@@ -193,10 +193,8 @@ class FittedLearner:
         self.model.write().overwrite().save(f"{path}/model")
         meta = {"learner": self.spec.name, "params": self.spec.params, "features": self.features,
                 "scaler": self.scaler}
-        write_json(self.model_session(), meta, f"{path}/meta")
+        write_json(session(), meta, f"{path}/meta")
 
-    def model_session(self) -> SparkSession:
-        return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedLearner":
@@ -250,7 +248,7 @@ class CalibratedLearner:
         for j, (learner, iso) in enumerate(self.members):
             learner.save(f"{path}/fold{j}/learner")
             iso.write().overwrite().save(f"{path}/fold{j}/isotonic")
-        write_json(self.members[0][0].model_session(), {"name": self.name, "k": len(self.members)}, f"{path}/meta")
+        write_json(session(), {"name": self.name, "k": len(self.members)}, f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CalibratedLearner":
@@ -296,6 +294,11 @@ def calibrate(spec: LearnerSpec, folded: DataFrame, k: int = 5, features: list[s
 
 # --- small metadata files ----------------------------------------------------------------------
 
+def session() -> SparkSession:
+    """The active session, also from a worker thread of `parallel_map`."""
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
 def write_json(spark: SparkSession, obj: dict, path: str) -> None:
     """Write one JSON document through Spark, so it lands on the same storage as the models."""
     spark.createDataFrame([(json.dumps(obj),)], "value string").coalesce(1).write.mode("overwrite").text(path)
