@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.operators import ensemble as en
+from courtside.operators import learners as ln
 from courtside.operators import matchups as mu
 from courtside.operators import seeds as se
 from courtside.operators import validation as va
@@ -76,7 +77,7 @@ def build_features(spark: SparkSession, data_dir: str, out_dir: str, fmt: str =
 
 
 def train_and_score(spark: SparkSession, train: DataFrame, scoring: DataFrame, out_dir: str,
-                    sink: str = "csv") -> DataFrame:
+                    sink: str = "csv", learners=ln.LEARNERS) -> DataFrame:
     """Evaluate, fit the stacked ensemble on all complete training rows, save it and score every request.
 
     Writes `model_comparison`, the saved model under `model` and
@@ -86,21 +87,21 @@ def train_and_score(spark: SparkSession, train: DataFrame, scoring: DataFrame, o
     gives.
     """
     complete = materialize(mu.complete_cases(train).select(*GAME_KEY, "label", *DIFF_FEATURES), "train")
-    oof = va.oof_predictions(complete)
-    comparison = va.model_comparison(va.walk_forward_scores(oof), va.kfold_scores(complete),
+    oof = va.oof_predictions(complete, learners)
+    comparison = va.model_comparison(va.walk_forward_scores(oof), va.kfold_scores(complete, learners),
                                      va.mean_blend_scores(oof))
     write_table(comparison, f"{out_dir}/model_comparison", sink)
     model_path = f"{out_dir}/model"
-    en.fit_stacked_ensemble(complete, oof).save(model_path)
+    en.fit_stacked_ensemble(complete, oof, learners).save(model_path)
     model = en.StackedEnsembleModel.load(spark, model_path)
     write_table(en.score_matchups(model, scoring), f"{out_dir}/predictions", sink)
     return read_written(spark, f"{out_dir}/predictions", PREDICTION_SCHEMA, sink)
 
 
-def fit_and_save(train: DataFrame, model_path: str) -> None:
+def fit_and_save(train: DataFrame, model_path: str, learners=ln.LEARNERS) -> None:
     """Fit the stacked ensemble on the complete rows of `train` and save it (no evaluation)."""
     complete = materialize(mu.complete_cases(train).select(*GAME_KEY, "label", *DIFF_FEATURES), "train")
-    en.fit_stacked_ensemble(complete, va.oof_predictions(complete)).save(model_path)
+    en.fit_stacked_ensemble(complete, va.oof_predictions(complete, learners), learners).save(model_path)
 
 
 def season_scoring(t: Tables, season: int) -> DataFrame:

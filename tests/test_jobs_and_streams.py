@@ -1,11 +1,14 @@
-"""Streaming team stats, the load-once store, table reads and the feature job."""
+"""Streaming team stats, the load-once store, table reads and the feature, model and forecast jobs."""
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.operators import ensemble as en
 from courtside.operators import games as ga
+from courtside.operators import learners as ln
 from courtside.operators import matchups as mu
 from courtside.plans import jobs
 from courtside.plans.features import profile_of
@@ -86,3 +89,38 @@ def test_ingested_tables_read_back_unchanged(spark, odd_dir, scratch_dir):
         b = getattr(stored, name)
         assert counts[name] == a.count()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+SMALL = (ln.LOGISTIC, ln.FOREST.with_params(num_trees=10), ln.BOOSTING.with_params(rounds=5))
+
+
+@pytest.fixture(scope="module")
+def model_run(spark, odd_dir):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feats = jobs.build_features(spark, odd_dir, os.path.join(scratch, "features"))
+    out = os.path.join(scratch, "model-run")
+    preds = jobs.train_and_score(spark, feats.train, feats.scoring, out, learners=SMALL)
+    return feats, out, preds
+
+
+def test_model_job_scores_every_request_and_reproduces_from_the_saved_model(spark, odd_dir, model_run):
+    feats, out, preds = model_run
+    assert preds.count() == tb.Tables(spark, odd_dir).matchup_requests.count()
+    assert preds.where((F.col("pred") < 0) | (F.col("pred") > 1) | F.col("pred").isNull()).count() == 0
+    incomplete = feats.scoring.where(~mu.has_all_features()).select("id").distinct()
+    assert preds.join(incomplete, "id").where(F.col("pred") != 0.5).count() == 0
+    comparison = spark.read.option("header", True).csv(os.path.join(out, "model_comparison"))
+    assert comparison.count() == 8
+    again = en.score_matchups(en.StackedEnsembleModel.load(spark, os.path.join(out, "model")), feats.scoring)
+    assert preds.exceptAll(again).count() == 0 and again.exceptAll(preds).count() == 0
+
+
+def test_forecast_models_unseeded_teams_of_the_season(spark, odd_dir, scratch_dir, model_run):
+    _, out, _ = model_run
+    forecast = jobs.forecast_season(spark, odd_dir, os.path.join(out, "model"), os.path.join(scratch_dir, "fc"),
+                                    season=2027)
+    requests = tb.Tables(spark, odd_dir).matchup_requests.where(F.col("id").startswith("2027_"))
+    assert forecast.count() == requests.count()
+    assert forecast.where((F.col("pred") < 0) | (F.col("pred") > 1)).count() == 0
+    # 2027 has no official seeds; inferred seeds let its teams be modelled rather than defaulted.
+    assert forecast.where(F.col("pred") != 0.5).count() > 0
