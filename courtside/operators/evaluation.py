@@ -120,21 +120,39 @@ def stratified_folds(train: DataFrame, key: list[str], k: int = 5, seed: int | N
     """Assign every row a fold in 0..k-1 so that, per label, fold sizes differ by at most one.
 
     With a seed, rows are shuffled by a hash of the seed and the row key
-    (reproducible for the same seed and input); without one, rows keep key
-    order and folds are contiguous runs within each class. Positions within a
-    class come from a row number over the label, whose cardinality is two,
-    so this is meant for training tables of modest size.
+    (reproducible for the same seed and input) and dealt round-robin;
+    without one, rows keep key order and folds are contiguous runs within
+    each class.
+
+    A row's position within its label is computed without a window over the
+    whole label: rows are numbered within (label, bucket), where the bucket
+    is a coarse, order-preserving prefix of the sort key (the top bits of
+    the hash, or the first key column), and a small table of cumulative
+    bucket sizes supplies each bucket's offset.
     """
+    cols = [F.col(c) for c in key]
     if seed is None:
-        order = [F.col(c) for c in key]
+        order = cols
+        bucket = F.col(key[0])
     else:
-        order = [F.xxhash64(F.lit(seed), *[F.col(c) for c in key]), *[F.col(c) for c in key]]
-    w = Window.partitionBy(label).orderBy(*order)
-    if seed is None:
-        # Contiguous: the first ceil-sized runs go to the lowest folds.
-        n = F.count(F.lit(1)).over(Window.partitionBy(label))
-        i = F.row_number().over(w) - 1
-        fold = F.floor(i * k / n)
-    else:
-        fold = (F.row_number().over(w) - 1) % k
-    return train.withColumn("fold", fold.cast("int"))
+        h = F.xxhash64(F.lit(seed), *cols)
+        order = [h, *cols]
+        bucket = F.shiftright(h, 64 - _FOLD_BUCKET_BITS)
+    tagged = train.withColumn("_bucket", bucket)
+    sizes = tagged.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    # At most 2 ** _FOLD_BUCKET_BITS (or one per distinct leading key) rows per label.
+    before = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        label, "_bucket",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy(label)).alias("_n"),
+    )
+    within = Window.partitionBy(label, "_bucket").orderBy(*order)
+    pos = F.col("_offset") + F.row_number().over(within) - 1
+    fold = F.floor(pos * k / F.col("_n")) if seed is None else pos % k
+    ranked = tagged.join(F.broadcast(offsets), [label, "_bucket"])
+    return ranked.withColumn("fold", fold.cast("int")).drop("_bucket", "_offset", "_n").select(*train.columns, "fold")
+
+
+# Hash buckets used to spread fold numbering: 2^6 = 64 ordered buckets.
+_FOLD_BUCKET_BITS = 6
