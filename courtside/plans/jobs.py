@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtside.operators import bracket as br
 from courtside.operators import ensemble as en
 from courtside.operators import learners as ln
 from courtside.operators import matchups as mu
 from courtside.operators import seeds as se
 from courtside.operators import validation as va
+from courtside.plans import brackets as bp
 from courtside.plans.features import profile_of
 from courtside.schemas import DIFF_FEATURES, GAME_KEY
 from courtside.session import materialize
@@ -125,3 +127,32 @@ def forecast_season(spark: SparkSession, data_dir: str, model_path: str, out_dir
     scored = en.score_matchups(model, season_scoring(Tables(spark, data_dir, fmt), season))
     write_table(scored, f"{out_dir}/forecast", sink)
     return read_written(spark, f"{out_dir}/forecast", PREDICTION_SCHEMA, sink)
+
+
+def field_pair_predictions(model, profile: DataFrame, field: DataFrame) -> DataFrame:
+    """(season, lo, hi, prob): the ensemble's P(lo beats hi) for every pair of a season's bracket field.
+
+    Pairs are keyed as requests 'season_lo_hi' and scored like any request,
+    so a pair whose profile is incomplete gets 0.5. At most 2,278 pairs per
+    season (68 teams), whatever the size of the game tables.
+    """
+    pairs = br.field_pairs(field).select(
+        "season", "lo", "hi", F.concat_ws("_", F.col("season").cast("string"), F.col("lo").cast("string"),
+                                          F.col("hi").cast("string")).alias("id")
+    )
+    scored = en.score_matchups(model, mu.scoring_matchups(pairs.select("id"), profile))
+    return pairs.join(scored, "id").select("season", "lo", "hi", F.col("pred").alias("prob"))
+
+
+def publish_model_brackets(spark: SparkSession, data_dir: str, model_path: str, out_dir: str,
+                           fmt: str = "parquet") -> DataFrame:
+    """Fill, grade and publish every season's bracket from a saved ensemble's pair probabilities.
+
+    Writes one JSON document per season under `out_dir` and returns one
+    summary row per season (games, grading, champions).
+    """
+    t = Tables(spark, data_dir, fmt)
+    model = en.StackedEnsembleModel.load(spark, model_path)
+    field = br.bracket_field(t.tourney_seeds, t.teams)
+    preds = materialize(field_pair_predictions(model, profile_of(t), field), "pair-preds")
+    return bp.publish_brackets(spark, data_dir, preds, out_dir)

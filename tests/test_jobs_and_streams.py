@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.operators import bracket as br
 from courtside.operators import ensemble as en
 from courtside.operators import games as ga
 from courtside.operators import learners as ln
@@ -124,3 +125,17 @@ def test_forecast_models_unseeded_teams_of_the_season(spark, odd_dir, scratch_di
     assert forecast.where((F.col("pred") < 0) | (F.col("pred") > 1)).count() == 0
     # 2027 has no official seeds; inferred seeds let its teams be modelled rather than defaulted.
     assert forecast.where(F.col("pred") != 0.5).count() > 0
+
+
+def test_model_brackets_use_the_ensemble_for_every_field_pair(spark, odd_dir, scratch_dir, model_run):
+    _, out, _ = model_run
+    t = tb.Tables(spark, odd_dir)
+    field = br.bracket_field(t.tourney_seeds, t.teams)
+    model = en.StackedEnsembleModel.load(spark, os.path.join(out, "model"))
+    preds = jobs.field_pair_predictions(model, profile_of(t), field)
+    assert preds.count() == br.field_pairs(field).count()
+    assert preds.where((F.col("prob") < 0) | (F.col("prob") > 1) | (F.col("lo") >= F.col("hi"))).count() == 0
+    summary = jobs.publish_model_brackets(spark, odd_dir, os.path.join(out, "model"), os.path.join(scratch_dir, "b"))
+    assert summary.count() == field.select("season").distinct().count()
+    docs = spark.read.json(os.path.join(scratch_dir, "b"))
+    assert docs.count() == summary.count()
