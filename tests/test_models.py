@@ -137,6 +137,8 @@ def test_oof_scores_and_stacked_ensemble_round_trip(spark, table, tmp_path_facto
     assert {r["model"] for r in wf} == {"logistic", "forest", "boosting"}
     for r in wf:
         assert 0 <= r["accuracy"] <= 1 and 0 <= r["brier"] <= 1 and r["log_loss"] >= 0
+    # Held out by season, the logistic learner still ranks games better than chance.
+    assert [r["auc"] for r in wf if r["model"] == "logistic"][0] > 0.55
 
     blend = va.mean_blend_scores(oof).collect()
     assert [r["model"] for r in blend] == ["ensemble"]
