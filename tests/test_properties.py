@@ -75,3 +75,23 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     c = ga.recent_form(detailed.repartition(5)).toPandas()
     d = ga.recent_form(detailed.coalesce(1)).toPandas()
     assert_frames_match(c, d, rtol=1e-12, atol=1e-9)
+
+
+def test_team_search_is_a_case_insensitive_literal_match(spark):
+    # Made-up field of one season, with a regex metacharacter and mixed case in the names.
+    field = spark.createDataFrame(
+        [(2026, "W", 1, 11, "North Oregon"), (2026, "X", 2, 12, "ORANGE State"), (2026, "Y", 3, 13, "A.B Tech"),
+         (2026, "Z", 4, 14, "Lakeside")],
+        "season int, seed_region string, seed_num int, team_id bigint, name string",
+    )
+    def ids(text, exclude=None):
+        rows = sorted(br.search_teams(field, text, exclude).collect(), key=lambda r: r["position"])
+        return [r["team_id"] for r in rows]
+
+    assert ids("") == [11, 12, 13, 14]
+    assert ids("OR") == [11, 12]
+    assert ids("or", exclude=11) == [12]
+    assert ids(".b") == [13]
+    excluded = field.where(F.col("seed_region") == "X").select("team_id")
+    got = sorted(br.search_teams(field, "", exclude=excluded).collect(), key=lambda r: r["position"])
+    assert [(r["position"], r["team_id"]) for r in got] == [(1, 11), (2, 13), (3, 14)]
