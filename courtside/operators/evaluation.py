@@ -140,7 +140,7 @@ def stratified_folds(train: DataFrame, key: list[str], k: int = 5, seed: int | N
         bucket = F.shiftright(h, 64 - _FOLD_BUCKET_BITS)
     tagged = train.withColumn("_bucket", bucket)
     sizes = tagged.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # At most 2 ** _FOLD_BUCKET_BITS (or one per distinct leading key) rows per label.
+    # At most 2 ** _FOLD_BUCKET_BITS rows per label when hashed; one per distinct leading key otherwise.
     before = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         label, "_bucket",
@@ -150,7 +150,8 @@ def stratified_folds(train: DataFrame, key: list[str], k: int = 5, seed: int | N
     within = Window.partitionBy(label, "_bucket").orderBy(*order)
     pos = F.col("_offset") + F.row_number().over(within) - 1
     fold = F.floor(pos * k / F.col("_n")) if seed is None else pos % k
-    ranked = tagged.join(F.broadcast(offsets), [label, "_bucket"])
+    # Only the hashed offsets have a fixed size bound; otherwise adaptive execution picks the join.
+    ranked = tagged.join(offsets if seed is None else F.broadcast(offsets), [label, "_bucket"])
     return ranked.withColumn("fold", fold.cast("int")).drop("_bucket", "_offset", "_n").select(*train.columns, "fold")
 
 
