@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import licenses, line_dedup, packing
+from courtside.llm import decontaminate, licenses, line_dedup, main_text, neighbours, packing, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +33,34 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces and their places in training sequences of 1024 tokens."""
     pieces = packing.token_pieces(_table(spark, folder, "documents"), packing.default_ranks())
     return packing.pack(pieces)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the share of the item found in it."""
+    found = decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "item_id", "n_shingles", "containment")
+
+
+#: Rows whose id falls in this remainder of a checksum are never learned from.
+FOLDS, HELD_OUT = 5, 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels of four fifths of the ids."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT, F.lit(False))
+    labels = _table(spark, folder, "labels").filter(~held_out)
+    model = toxicity.fit_toxicity(toxicity.labelled_sample(docs, labels))
+    scored = model.score(docs).select("doc.doc_id", "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page.page_id", "page.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth id, searched among all vectors."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
