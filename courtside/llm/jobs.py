@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontaminate, licenses, line_dedup, main_text, neighbours, packing, toxicity
+from courtside.llm import decontaminate, licenses, line_dedup, main_text, neighbours, ngram_join, packing, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,9 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth id, searched among all vectors."""
     return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar documents that every document belongs to."""
+    found = ngram_join.group_similar(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id")
