@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontaminate, licenses, line_dedup, main_text, neighbours, ngram_join, packing, toxicity
+from courtside.llm import decontaminate, licenses, line_dedup, main_text, neighbours, ngram_join, packing, suffix_dedup, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,9 @@ def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar documents that every document belongs to."""
     found = ngram_join.group_similar(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def substring_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What exact substring deduplication leaves of every document: byte counts and a checksum."""
+    cut = suffix_dedup.drop_repeated_substrings(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
