@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.licenses import spaced_words
-from courtside.llm.rows import keyed_texts
+from courtside.llm.rows import broadcast_if_small, keyed_texts
 from courtside.session import materialize
 
 SHINGLE = 5
@@ -49,11 +49,6 @@ def sketch_items(items: DataFrame, threshold: float, text: str = "text", item_id
     return shingled.withColumn("sketch", F.slice("shingles", 1, F.greatest(length, F.lit(1))))
 
 
-def _if_small(table: DataFrame, max_rows: int = 500_000) -> DataFrame:
-    """`table`, marked for broadcast when it has at most `max_rows` narrow rows; else joined by shuffle."""
-    return F.broadcast(table) if table.count() <= max_rows else table
-
-
 def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: str = "doc_id",
                threshold: float = 0.75) -> DataFrame:
     """`key` (the document's row digest), doc_id, item_id, n_shingles and `containment` of every
@@ -75,14 +70,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: st
     probes = worded.select("key", F.explode(held(F.col("words"))).alias("hash"))
     sketches = sketched.select("item_id", F.explode("sketch").alias("hash"))
     candidates = materialize(
-        probes.join(_if_small(sketches), "hash").select("key", "item_id").distinct()
+        probes.join(broadcast_if_small(sketches), "hash").select("key", "item_id").distinct()
         .groupBy("key").agg(F.collect_list("item_id").alias("items")), "leak-candidates")
 
     checked = rows.join(candidates, "key").select("key", "doc_id", "items", _words(F.col("text")).alias("words")).select(
         "key", "doc_id", "items", F.array_distinct(held(F.col("words"))).alias("held"))
     pairs = checked.select("key", "doc_id", "held", F.explode("items").alias("item_id"))
     n = F.size("shingles")
-    return (pairs.join(_if_small(sketched.select("item_id", "shingles"), 50_000), "item_id")
+    return (pairs.join(broadcast_if_small(sketched.select("item_id", "shingles"), 50_000), "item_id")
             .select("key", "doc_id", "item_id", n.cast("long").alias("n_shingles"),
                     (F.size(F.array_intersect("held", "shingles")) / n).alias("containment"))
             .filter(F.col("containment") >= threshold).distinct())

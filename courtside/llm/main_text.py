@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from courtside.llm.rows import broadcast_if_small
+from courtside.session import materialize
+
 #: Comments, elements with raw content, tags, text.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -190,5 +193,5 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
         F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"),
         F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^\w+://([^/?#]+)", 1)).alias("host"),
         F.coalesce(F.col(page), F.lit("")).alias("html"))
-    templates = site_templates(rows.filter("host != ''"))
-    return rows.join(templates, "host", "left").select("page", _main_text("html", "template").alias("text"))
+    templates = materialize(site_templates(rows.filter("host != ''")), "site-templates")
+    return rows.join(broadcast_if_small(templates, 50_000), "host", "left").select("page", _main_text("html", "template").alias("text"))

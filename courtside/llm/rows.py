@@ -26,3 +26,8 @@ def keyed_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
         F.coalesce(F.col(text), F.lit("")).alias("text"),
         digest(F.col(doc_id), F.col(text)).alias("key"),
     )
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """`table`, marked for broadcast when it has at most `max_rows` narrow rows; else joined by shuffle."""
+    return F.broadcast(table) if table.count() <= max_rows else table
