@@ -61,9 +61,10 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Runs of one name are all in this task.
     """
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    parts = list(batches)
+    if not sum(b.num_rows for b in parts):
         return
+    table = pa.Table.from_batches(parts)
     name, content, doc, row, start, count = (c.to_numpy() for c in table.columns)
     order = np.lexsort((doc, content, name))
     name, content, doc = name[order], content[order], doc[order]
