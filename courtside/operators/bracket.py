@@ -208,6 +208,7 @@ def advance_bracket(field: DataFrame, pair_probs: DataFrame, winners: DataFrame)
     semifinal winners. Each round is a grouped aggregate over the previous
     one, materialized before it feeds the next.
     """
+    pair_probs = _materialize(pair_probs)
     r1 = first_round(field).select("season", F.lit(1).alias("round"), "region", "slot", "t1", "t2")
     rounds = [_materialize(pick_games(r1, pair_probs, winners))]
     for rnd in (2, 3, 4):
@@ -231,7 +232,7 @@ def advance_bracket(field: DataFrame, pair_probs: DataFrame, winners: DataFrame)
         "season", F.lit(6).alias("round"), F.lit(None).cast("string").alias("region"), F.lit(0).alias("slot"),
         "t1", "t2",
     )
-    rounds.append(pick_games(final, pair_probs, winners))
+    rounds.append(_materialize(pick_games(final, pair_probs, winners)))
 
     out = rounds[0]
     for r in rounds[1:]:

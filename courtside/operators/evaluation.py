@@ -7,7 +7,7 @@ without collecting rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -25,6 +25,11 @@ def classification_metrics(scored: DataFrame, by: list[str] | None = None, p: st
 AUC_BUCKETS = 1024
 
 
+def auc_of_counts() -> Column:
+    """AUC from the ordered pairs `_num` and the class sizes `_P` and `_N`, whose product may exceed a long."""
+    return F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_num") / F.col("_P").cast("double") / F.col("_N"))
+
+
 def roc_auc(scored: DataFrame, by: list[str] | None = None, p: str = "p", label: str = "label",
             buckets: int = AUC_BUCKETS) -> DataFrame:
     """Exact area under the ROC curve per group, ties worth one half; null for a one-class group.
@@ -59,7 +64,7 @@ def roc_auc(scored: DataFrame, by: list[str] | None = None, p: str = "p", label:
         F.sum("_pos").alias("_P"),
         F.sum("_neg").alias("_N"),
     )
-    auc = F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_num") / (F.col("_P") * F.col("_N")))
+    auc = auc_of_counts()
     return agg.select(*by, auc.cast("double").alias("auc"))
 
 
@@ -90,7 +95,7 @@ def binned_roc_auc(scored: DataFrame, p: str = "p", label: str = "label", bins:
         F.sum("_pos").alias("_P"),
         F.sum("_neg").alias("_N"),
     )
-    auc = F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_num") / (F.col("_P") * F.col("_N")))
+    auc = auc_of_counts()
     return agg.select(auc.cast("double").alias("auc_approx"), (F.col("_P") + F.col("_N")).cast("bigint").alias("n"))
 
 

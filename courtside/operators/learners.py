@@ -58,7 +58,7 @@ class LearnerSpec:
 
 
 # Logistic regression: C is the inverse L2 strength on the summed log loss.
-LOGISTIC = LearnerSpec("logistic", {"C": 0.05, "max_iter": 1000, "tol": 1e-10})
+LOGISTIC = LearnerSpec("logistic", {"C": 0.05, "max_iter": 1000, "tol": 1e-6})
 # Random forest: 500 trees of depth 5, 8 rows per leaf, 5 features per split.
 FOREST = LearnerSpec("forest", {"num_trees": 500, "max_depth": 5, "min_rows_per_leaf": 8,
                                 "features_per_split": 5, "seed": 42})

@@ -58,7 +58,8 @@ def infer_seeds(rankings: DataFrame, n_teams: int = 68, day_cutoff: int = SELECT
     """
     ranks = consensus_ranks(rankings, day_cutoff)
     order = Window.partitionBy("season").orderBy("ordinal_rank_mean", "team_id")
-    top = ranks.withColumn("_i", F.row_number().over(order) - 1).where(F.col("_i") < n_teams)
+    top = ranks.withColumn("_i", F.row_number().over(order)).where(F.col("_i") <= n_teams)
+    top = top.withColumn("_i", F.col("_i") - 1)
     region = F.substring(F.lit(REGIONS), (F.col("_i") % 4 + 1).cast("int"), 1)
     seed_num = (F.floor(F.col("_i") / 4) + 1).cast("int")
     return top.select(

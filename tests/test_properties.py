@@ -95,3 +95,10 @@ def test_team_search_is_a_case_insensitive_literal_match(spark):
     excluded = field.where(F.col("seed_region") == "X").select("team_id")
     got = sorted(br.search_teams(field, "", exclude=excluded).collect(), key=lambda r: r["position"])
     assert [(r["position"], r["team_id"]) for r in got] == [(1, 11), (2, 13), (3, 14)]
+
+
+def test_auc_of_very_large_classes_does_not_overflow(spark):
+    import courtside.operators.evaluation as evaluation
+
+    counts = spark.createDataFrame([(4_000_000_000, 4_000_000_000)], "_P long, _N long").withColumn("_num", F.lit(8e18))
+    assert counts.select(evaluation.auc_of_counts()).first()[0] == 0.5
