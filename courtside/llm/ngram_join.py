@@ -5,15 +5,15 @@ entirely in some of many narrow fragments, which proposes pairs; each pair's ove
 counted fragment by fragment, on different machines, and summed.
 
 Documents with equal shingles are joined as one set. Within a crowd of near copies not all
-pairs are counted: sets are first compared with one leader per fragment, and only pairs that
-could still join two different groups follow.
+pairs are counted: sets are first compared with the most typical one that has the same fragment,
+and only pairs that could still join two different groups follow.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
@@ -78,39 +78,76 @@ def _fragments():
     return fragments
 
 
-def _links(pairs: DataFrame, fragments: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """The `pairs` (x, y) whose overlap, summed over their fragments, reaches `percent` of their union."""
+def _overlaps(pairs: DataFrame, fragments: DataFrame, sizes: DataFrame) -> DataFrame:
+    """`pairs` (x, y) with their sizes and `common`, the overlap summed over their fragments."""
     left = fragments.select(F.col("node").alias("x"), "fragment", F.col("shingles").alias("of_x"))
     right = fragments.select(F.col("node").alias("y"), "fragment", F.col("shingles").alias("of_y"))
     partial = pairs.join(right, "y").join(left, ["x", "fragment"]).select(
         "x", "y", F.size(F.array_intersect("of_x", "of_y")).alias("common"))
     common = partial.groupBy("x", "y").agg(F.sum("common").alias("common"))
     n = lambda c: sizes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"))
-    return common.join(n("x"), "x").join(n("y"), "y").filter(
-        100 * F.col("common") >= percent * (F.col("n_x") + F.col("n_y") - F.col("common"))).select("x", "y")
+    return common.join(n("x"), "x").join(n("y"), "y")
 
 
-def _remaining_pairs(met: DataFrame, roots: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a signature, stand in different groups and could still be similar.
+def _enough(common: Column, n_x: Column, n_y: Column, percent: int) -> Column:
+    """Whether sets of these sizes with `common` shingles in common share `percent` of their union."""
+    return common * (100 + percent) >= percent * (n_x + n_y)
 
-    Shingles found in one set only can't overlap, which bounds the size of any partner: a set with
-    `c` other shingles overlaps by c at most, so a partner has no more than c (1 + t) / t - n.
+
+def _leader_pairs(sets: DataFrame) -> DataFrame:
+    """(x, y): for every signature, its most typical set x with each other set y that has it.
+
+    The most typical set is the one whose signatures are the most common. In a crowd of near copies
+    this is a text with few changes, which most of the others resemble.
+    """
+    signed = sets.select("node", F.explode("signatures").alias("signature"))
+    several = signed.groupBy("signature").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    met = materialize(signed.join(several, "signature"), "met-sets")
+    weights = met.groupBy("node").agg(F.sum("sets").alias("weight"))
+    leaders = met.join(weights, "node").groupBy("signature").agg(F.max(F.struct("weight", "node"))["node"].alias("x"))
+    return met.join(leaders, "signature").filter("node != x").select("x", F.col("node").alias("y")).distinct()
+
+
+def _remaining_pairs(compared: DataFrame, roots: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """Pairs that met the same leader, stand in different groups and could still be similar.
+
+    One of the two is then outside the leader's group. Their overlap is at most the smaller of their
+    overlaps with the leader, plus the shingles that they share and the leader lacks. So pairs come from
+    such shared shingles, and from sets so close to the leader that they need none. Shingles found in
+    one set only can't overlap: a set with `c` other shingles has no partner larger than c (1 + t) / t - n.
     """
     each = fragments.select("node", F.explode("shingles").alias("shingle"))
     alone = (each.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.min("node").alias("node"))
              .filter("sets = 1").groupBy("node").agg(F.count(F.lit(1)).alias("alone")))
     shared = F.col("n") - F.coalesce("alone", F.lit(0))
-    state = met.join(alone, "node", "left").join(roots, "node", "left").select(
-        "signature", "node", "n", F.coalesce("root", "node").alias("root"),
-        F.floor(shared * (100 + percent) / percent - F.col("n")).alias("reach"))
-    open_in = state.groupBy("signature").agg(F.min("n").alias("least"), F.min("root").alias("r1"), F.max("root").alias("r2"))
-    left = state.join(open_in.filter("r1 != r2"), "signature").filter("reach >= least").drop("least", "r1", "r2")
-    mixed = left.groupBy("signature").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).filter("r1 != r2")
-    left = materialize(left.join(mixed.select("signature"), "signature"), "open-sets")
-    a, b = (left.select("signature", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "root", "reach")]) for s in "ab")
-    return a.join(b, "signature").filter(
-        "node_a < node_b and root_a != root_b and n_a <= reach_b and n_b <= reach_a").select(
-        F.col("node_a").alias("x"), F.col("node_b").alias("y")).distinct()
+    state = (compared.select(F.col("x").alias("leader"), F.col("y").alias("node"), F.col("n_y").alias("n"), "common")
+             .join(alone, "node", "left").join(roots, "node", "left")
+             .join(roots.select(F.col("node").alias("leader"), F.col("root").alias("leader_root")), "leader", "left")
+             .select("leader", "node", "n", "common", F.coalesce("root", "node").alias("root"),
+                     F.floor(shared * (100 + percent) / percent - F.col("n")).alias("reach"),
+                     (F.coalesce("root", "node") != F.coalesce("leader_root", "leader")).alias("outside")))
+    least = state.groupBy("leader").agg(F.min("n").alias("least"), F.max("outside").alias("mixed")).filter("mixed")
+    able = materialize(state.join(least.drop("mixed"), "leader").filter("reach >= least").drop("reach"), "open-sets")
+    able = able.join(able.filter("outside").select("leader").distinct(), "leader", "left_semi")
+
+    of_leader = fragments.select(F.col("node").alias("leader"), "fragment", F.col("shingles").alias("known"))
+    new = F.array_except("shingles", F.coalesce("known", F.array().cast("array<bigint>")))
+    extra = materialize(able.join(fragments, "node").join(of_leader, ["leader", "fragment"], "left").select(
+        "leader", "node", "n", "common", "root", "outside", F.explode(new).alias("shingle")), "extra-shingles")
+
+    def sides(members: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+        return tuple(side.select(*keys, *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "common", "root")])
+                     for side, s in ((members.filter("outside"), "x"), (members, "y")))
+
+    nearest = F.least("common_x", "common_y")
+    a, b = sides(extra, "leader", "shingle")
+    sharing = a.join(b, ["leader", "shingle"]).filter("root_x != root_y").groupBy(
+        "leader", "node_x", "node_y", "n_x", "n_y", "common_x", "common_y").agg(F.count(F.lit(1)).alias("more")).filter(
+        _enough(nearest + F.col("more"), F.col("n_x"), F.col("n_y"), percent))
+    a, b = sides(able.filter(_enough(F.col("common"), F.col("n"), F.col("least"), percent)), "leader")
+    close = a.join(b, "leader").filter(F.expr("root_x != root_y") & _enough(nearest, F.col("n_x"), F.col("n_y"), percent))
+    found = sharing.select("node_x", "node_y").union(close.select("node_x", "node_y"))
+    return found.select(F.least("node_x", "node_y").alias("x"), F.greatest("node_x", "node_y").alias("y")).distinct()
 
 
 def group_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = 75) -> DataFrame:
@@ -127,17 +164,17 @@ def group_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", p
             F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("signatures").alias("signatures"),
             F.min("key").alias("key")).withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
-    signed = sets.select("node", "n", F.explode("signatures").alias("signature"))
-    leaders = signed.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader != last")
-    met = materialize(signed.join(leaders.select("signature", "leader"), "signature"), "met-sets")
-    texts = met.select("node").distinct().join(sets.select("node", "key"), "node").join(
-        rows.select("key", "text").dropDuplicates(["key"]), "key")
+    pairs = materialize(_leader_pairs(sets), "leader-pairs")
+    met = pairs.select(F.col("x").alias("node")).union(pairs.select("y")).distinct()
+    texts = met.join(sets.select("node", "key"), "node").join(rows.select("key", "text").dropDuplicates(["key"]), "key")
     fragments = materialize(texts.select("node", F.inline(_fragments()("text"))), "fragments")
 
-    pairs = met.filter("node != leader").select(F.col("leader").alias("x"), F.col("node").alias("y")).distinct()
-    links = materialize(_links(pairs, fragments, sets, percent), "links")
+    alike = _enough(F.col("common"), F.col("n_x"), F.col("n_y"), percent)
+    compared = materialize(_overlaps(pairs, fragments, sets), "overlaps")
+    links = compared.filter(alike).select("x", "y")
     roots = connected_components(links)
-    more = materialize(_links(_remaining_pairs(met, roots, fragments, percent), fragments, sets, percent), "links")
+    remaining = _remaining_pairs(compared, roots, fragments, percent)
+    more = materialize(_overlaps(remaining, fragments, sets).filter(alike).select("x", "y"), "links")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 

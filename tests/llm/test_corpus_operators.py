@@ -83,7 +83,8 @@ def test_repeated_substrings_stay_in_the_smallest_id_only(rows, docs, no_docs):
     assert suffix_dedup.drop_repeated_substrings(no_docs).count() == 0
 
 
-def test_similar_documents_share_a_component(rows, docs, no_docs):
+def components(rows):
+    """(id, number of shingles, smallest id of the group) per row, from comparing all pairs."""
     def shingles(t):
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
         return {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
@@ -92,15 +93,38 @@ def test_similar_documents_share_a_component(rows, docs, no_docs):
     group = list(range(len(sets)))
     for a, (_, x) in enumerate(sets):
         for b, (_, y) in enumerate(sets[:a]):
-            if x and y and 100 * len(x & y) >= 75 * len(x | y) and group[a] != group[b]:
+            if group[a] != group[b] and x and y and 100 * len(x & y) >= 75 * len(x | y):
                 group = [group[b] if g == group[a] else g for g in group]
     smallest = {g: min(sets[k][0] for k in range(len(sets)) if group[k] == g) for g in group}
-    expected = Counter((i, len(s), smallest[g]) for (i, s), g in zip(sets, group, strict=True))
-    found = ngram_join.group_similar(docs).collect()
-    assert Counter((low(r.doc_id), r.n_shingles, low(r.component_id)) for r in found) == expected
+    return Counter((i, len(s), smallest[g]) for (i, s), g in zip(sets, group, strict=True))
+
+
+def found_components(docs):
+    return Counter((low(r.doc_id), r.n_shingles, low(r.component_id)) for r in ngram_join.group_similar(docs).collect())
+
+
+def test_similar_documents_share_a_component(rows, docs, no_docs):
+    assert found_components(docs) == components(rows)
     assert ngram_join.group_similar(no_docs).count() == 0
 
 
+def test_no_link_is_lost_in_a_crowd_of_near_copies(spark):
+    rng = random.Random(11)
+    base = [f"w{rng.randrange(300)}" for _ in range(140)]
+    rows = []
+    for i in range(400):
+        words = list(base)
+        for at in rng.sample(range(140), rng.randrange(2, 9)):
+            words[at] = rng.choice(["red", "green", "blue"])
+        cut = rng.choice([0, 0, 0, 12, 25])
+        rows.append((i, " ".join(words[cut:])))
+    expected = components(rows)
+    sizes = Counter(group for _, _, group in expected)
+    assert max(sizes.values()) > 100
+    assert len(sizes) > 20
+    assert found_components(spark.createDataFrame([(i, t, "k", 1) for i, t in rows], SCHEMA)) == expected
+
+
 def test_items_are_found_inside_documents(spark, rows, docs, no_docs):
     long_text = rows[16][1].split()
     items = [(1, " ".join(long_text[100:130])), (2, " ".join(long_text[200:226] + ["other"] * 4)), (3, "w1 nowhere w2 w3 w4 w5 w6"),
