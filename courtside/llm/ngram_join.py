@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
@@ -108,6 +108,38 @@ def _leader_pairs(sets: DataFrame) -> DataFrame:
     return met.join(leaders, "signature").filter("node != x").select("x", F.col("node").alias("y")).distinct()
 
 
+def _sides(members: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Members outside their leader's group as columns ending in _x, and all members as _y."""
+    own = [c for c in ("node", "n", "common", "root", "others") if c in members.columns]
+    return tuple(side.select(*keys, *[F.col(c).alias(f"{c}_{s}") for c in own])
+                 for side, s in ((members.filter("outside"), "x"), (members, "y")))
+
+
+def _possible(more: Column, percent: int) -> Column:
+    """Whether x and y, in different groups, can be similar with `more` common shingles that their leader lacks."""
+    most = F.least("common_x", "common_y") + more
+    return F.expr("root_x != root_y") & _enough(most, F.col("n_x"), F.col("n_y"), percent)
+
+
+def _sharing_pairs(extra: DataFrame, percent: int) -> DataFrame:
+    """Pairs, repeated, that share a shingle which their leader lacks and could be similar.
+
+    A set that needs k such shingles in common with any partner meets it in all but k - 1 of them,
+    so only its rarest ones are looked up.
+    """
+    several = extra.groupBy("leader", "shingle").agg(
+        F.count(F.lit(1)).alias("sets"), F.max("outside").alias("open"), F.min("root").alias("r1"), F.max("root").alias("r2"),
+    ).filter("open and r1 != r2").select("leader", "shingle", "sets")
+    each = Window.partitionBy("leader", "node")
+    needed = F.ceil(percent * (F.col("n") + F.col("least")) / (100 + percent)) - F.col("common")
+    useful = materialize(extra.join(several, ["leader", "shingle"]).withColumns({
+        "others": F.count(F.lit(1)).over(each), "place": F.row_number().over(each.orderBy("sets", "shingle")), "needed": needed,
+    }).filter("others >= needed"), "shared-extras")
+    x, _ = _sides(useful.filter("place <= others - greatest(needed, 1) + 1"), "leader", "shingle")
+    _, y = _sides(useful, "leader", "shingle")
+    return x.join(y, ["leader", "shingle"]).filter(_possible(F.least("others_x", "others_y"), percent))
+
+
 def _remaining_pairs(compared: DataFrame, roots: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """Pairs that met the same leader, stand in different groups and could still be similar.
 
@@ -133,19 +165,11 @@ def _remaining_pairs(compared: DataFrame, roots: DataFrame, fragments: DataFrame
     of_leader = fragments.select(F.col("node").alias("leader"), "fragment", F.col("shingles").alias("known"))
     new = F.array_except("shingles", F.coalesce("known", F.array().cast("array<bigint>")))
     extra = materialize(able.join(fragments, "node").join(of_leader, ["leader", "fragment"], "left").select(
-        "leader", "node", "n", "common", "root", "outside", F.explode(new).alias("shingle")), "extra-shingles")
-
-    def sides(members: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
-        return tuple(side.select(*keys, *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "common", "root")])
-                     for side, s in ((members.filter("outside"), "x"), (members, "y")))
-
-    nearest = F.least("common_x", "common_y")
-    a, b = sides(extra, "leader", "shingle")
-    sharing = a.join(b, ["leader", "shingle"]).filter("root_x != root_y").groupBy(
-        "leader", "node_x", "node_y", "n_x", "n_y", "common_x", "common_y").agg(F.count(F.lit(1)).alias("more")).filter(
-        _enough(nearest + F.col("more"), F.col("n_x"), F.col("n_y"), percent))
-    a, b = sides(able.filter(_enough(F.col("common"), F.col("n"), F.col("least"), percent)), "leader")
-    close = a.join(b, "leader").filter(F.expr("root_x != root_y") & _enough(nearest, F.col("n_x"), F.col("n_y"), percent))
+        "leader", "node", "n", "common", "root", "outside", "least", F.explode(new).alias("shingle")), "extra-shingles")
+
+    a, b = _sides(able.filter(_enough(F.col("common"), F.col("n"), F.col("least"), percent)), "leader")
+    close = a.join(b, "leader").filter(_possible(F.lit(0), percent))
+    sharing = _sharing_pairs(extra, percent)
     found = sharing.select("node_x", "node_y").union(close.select("node_x", "node_y"))
     return found.select(F.least("node_x", "node_y").alias("x"), F.greatest("node_x", "node_y").alias("y")).distinct()
 
