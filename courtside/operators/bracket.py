@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 
 from courtside.functions.columns import round_half_even, round_half_up
 from courtside.operators.seeds import parse_seeds
+from courtside.session import materialize
 
 # Region letters and their display names.
 REGION_NAMES = {"W": "West", "X": "East", "Y": "South", "Z": "Midwest"}
@@ -185,19 +186,6 @@ def _pair_up(winners: DataFrame, keys: list[str], order: str) -> DataFrame:
     )
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small intermediate table.
-
-    Uses a reliable checkpoint in the session's checkpoint folder when one is
-    set; otherwise the table is persisted (memory, then disk) and recomputed
-    from its inputs if an executor is lost.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def advance_bracket(field: DataFrame, pair_probs: DataFrame, winners: DataFrame) -> DataFrame:
     """Fill every season's bracket by advancing predicted winners (63 games for a full field).
 
@@ -208,14 +196,14 @@ def advance_bracket(field: DataFrame, pair_probs: DataFrame, winners: DataFrame)
     semifinal winners. Each round is a grouped aggregate over the previous
     one, materialized before it feeds the next.
     """
-    pair_probs = _materialize(pair_probs)
+    pair_probs = materialize(pair_probs)
     r1 = first_round(field).select("season", F.lit(1).alias("round"), "region", "slot", "t1", "t2")
-    rounds = [_materialize(pick_games(r1, pair_probs, winners))]
+    rounds = [materialize(pick_games(r1, pair_probs, winners))]
     for rnd in (2, 3, 4):
         prev = rounds[-1].select("season", "region", "slot", _winner().alias("winner"))
         nxt = _pair_up(prev.withColumn("_next", F.floor(F.col("slot") / 2)), ["season", "region", "_next"], "slot")
         games = nxt.select("season", F.lit(rnd).alias("round"), "region", F.col("_next").alias("slot"), "t1", "t2")
-        rounds.append(_materialize(pick_games(games, pair_probs, winners)))
+        rounds.append(materialize(pick_games(games, pair_probs, winners)))
 
     sides = F.broadcast(field.sparkSession.createDataFrame(
         [(r, s, p) for r, (s, p) in SEMIFINAL_SIDES.items()], "region string, _semi int, _side int"
@@ -225,14 +213,14 @@ def advance_bracket(field: DataFrame, pair_probs: DataFrame, winners: DataFrame)
         "season", F.lit(5).alias("round"), F.lit(None).cast("string").alias("region"),
         F.col("_semi").alias("slot"), "t1", "t2",
     )
-    rounds.append(_materialize(pick_games(semis, pair_probs, winners)))
+    rounds.append(materialize(pick_games(semis, pair_probs, winners)))
 
     finalists = rounds[-1].select("season", "slot", _winner().alias("winner"))
     final = _pair_up(finalists, ["season"], "slot").select(
         "season", F.lit(6).alias("round"), F.lit(None).cast("string").alias("region"), F.lit(0).alias("slot"),
         "t1", "t2",
     )
-    rounds.append(_materialize(pick_games(final, pair_probs, winners)))
+    rounds.append(materialize(pick_games(final, pair_probs, winners)))
 
     out = rounds[0]
     for r in rounds[1:]:

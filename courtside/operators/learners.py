@@ -13,18 +13,17 @@ Fits run on distributed DataFrames; nothing but fitted parameters (28
 means and deviations, model coefficients) reaches the driver. Many small
 fits (validation folds) are submitted concurrently from driver threads, as
 MLlib's own `CrossValidator(parallelism=...)` does, so small-data fits fill
-the cluster instead of running one after another.
+the cluster instead of running one after another. Boosted trees of all folds
+grow together (`boosting.fit_boosted`), because each fit alone needs hundreds
+of short Spark jobs.
 """
 
 from __future__ import annotations
 
-import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
@@ -35,7 +34,9 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.operators.boosting import BoostedTrees, fit_boosted
 from courtside.schemas import DIFF_FEATURES
+from courtside.session import active_session, read_json, write_json
 
 FEATURES_COL = "_features"
 LABEL_COL = "_label"
@@ -72,9 +73,9 @@ LEARNERS = (LOGISTIC, FOREST, BOOSTING)
 FIT_COST = {"boosting": 3, "forest": 2, "logistic": 1}
 
 
-def slowest_first(tasks, spec_of, size_of=lambda t: 0):
-    """Order fit tasks by learner cost, then by training size, largest first."""
-    return sorted(tasks, key=lambda t: (-FIT_COST.get(spec_of(t).name, 0), -size_of(t)))
+def slowest_first(tasks, spec_of):
+    """Order fit tasks by learner cost, the slowest first."""
+    return sorted(tasks, key=lambda t: -FIT_COST.get(spec_of(t).name, 0))
 
 
 def parallel_map(fn, items, parallelism: int = DEFAULT_PARALLELISM) -> list:
@@ -89,6 +90,11 @@ def parallel_map(fn, items, parallelism: int = DEFAULT_PARALLELISM) -> list:
         return list(pool.map(fn, items))
 
 
+def together(*jobs) -> list:
+    """Results of functions without arguments, run side by side."""
+    return parallel_map(lambda job: job(), jobs)
+
+
 # --- scaling -----------------------------------------------------------------------------------
 
 def scaler_stats(train: DataFrame, features: list[str] = DIFF_FEATURES) -> tuple[int, dict]:
@@ -134,18 +140,12 @@ def _estimator(spec: LearnerSpec, n: int):
             numTrees=p["num_trees"], maxDepth=p["max_depth"], minInstancesPerNode=p["min_rows_per_leaf"],
             featureSubsetStrategy=str(p["features_per_split"]), bootstrap=True, seed=p["seed"], **common,
         )
-    if spec.name == "boosting":
-        return GBTClassifier(
-            maxIter=p["rounds"], maxDepth=p["max_depth"], stepSize=p["learning_rate"],
-            subsamplingRate=p["subsample"], lossType="logistic", seed=p["seed"], **common,
-        )
     raise ValueError(f"unknown learner {spec.name!r}")
 
 
 _MODEL_CLASSES = {
     "logistic": LogisticRegressionModel,
     "forest": RandomForestClassificationModel,
-    "boosting": GBTClassificationModel,
 }
 
 
@@ -170,8 +170,7 @@ class FittedLearner:
     def transform(self, df: DataFrame, prob: str | None = "p", score: str | None = None) -> DataFrame:
         """Add P(t1 wins) as `prob` and/or the calibration score as `score`.
 
-        The score is the margin for logistic and boosting and the
-        probability for the forest.
+        The score is the margin for logistic and the probability for the forest.
         """
         out = self._apply(df)
         adds = []
@@ -193,20 +192,23 @@ class FittedLearner:
         self.model.write().overwrite().save(f"{path}/model")
         meta = {"learner": self.spec.name, "params": self.spec.params, "features": self.features,
                 "scaler": self.scaler}
-        write_json(session(), meta, f"{path}/meta")
-
+        write_json(active_session(), meta, f"{path}/meta")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FittedLearner":
+    def load(cls, spark: SparkSession, path: str) -> "FittedLearner | BoostedTrees":
         meta = read_json(spark, f"{path}/meta")
+        if meta["learner"] == BoostedTrees.name:
+            return BoostedTrees.from_meta(meta)
         scaler = {k: tuple(v) for k, v in meta["scaler"].items()} if meta["scaler"] else None
         model = _MODEL_CLASSES[meta["learner"]].load(f"{path}/model")
         return cls(LearnerSpec(meta["learner"], meta["params"]), model, meta["features"], scaler)
 
 
 def fit_learner(spec: LearnerSpec, train: DataFrame, features: list[str] = DIFF_FEATURES,
-                label: str = "label") -> FittedLearner:
+                label: str = "label") -> FittedLearner | BoostedTrees:
     """Fit one base learner on every row of `train` (rows must have all features)."""
+    if spec.name == "boosting":
+        return fit_boosted(train, [F.lit(True)], spec.params, features, label)[0]
     scaler = None
     if spec.name == "logistic":
         n, scaler = scaler_stats(train, features)
@@ -220,6 +222,24 @@ def fit_learner(spec: LearnerSpec, train: DataFrame, features: list[str] = DIFF_
     return FittedLearner(spec, model, features, scaler)
 
 
+def fit_subsets(specs, train: DataFrame, subsets: dict, features: list[str] = DIFF_FEATURES, label: str = "label",
+                parallelism: int = DEFAULT_PARALLELISM) -> dict:
+    """(subset name, learner name) -> learner fitted on the rows of `train` that meet the subset's condition."""
+
+    def one(task):
+        spec, names = task
+        if spec.name == "boosting":
+            fitted = fit_boosted(train, [subsets[name] for name in names], spec.params, features, label)
+        else:
+            fitted = [fit_learner(spec, train.where(subsets[name]), features, label) for name in names]
+        return {(name, spec.name): learner for name, learner in zip(names, fitted, strict=True)}
+
+    names = list(subsets)
+    tasks = [(spec, part) for spec in specs for part in ([names] if spec.name == "boosting" else [[n] for n in names]) if part]
+    fitted = parallel_map(one, slowest_first(tasks, lambda t: t[0]), parallelism)
+    return {key: learner for part in fitted for key, learner in part.items()}
+
+
 # --- isotonic calibration ----------------------------------------------------------------------
 
 class CalibratedLearner:
@@ -248,7 +268,7 @@ class CalibratedLearner:
         for j, (learner, iso) in enumerate(self.members):
             learner.save(f"{path}/fold{j}/learner")
             iso.write().overwrite().save(f"{path}/fold{j}/isotonic")
-        write_json(session(), {"name": self.name, "k": len(self.members)}, f"{path}/meta")
+        write_json(active_session(), {"name": self.name, "k": len(self.members)}, f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CalibratedLearner":
@@ -264,25 +284,23 @@ class CalibratedLearner:
 def calibrate_all(specs, folded: DataFrame, k: int = 5, features: list[str] = DIFF_FEATURES,
                   label: str = "label", fold: str = "fold", parallelism: int = DEFAULT_PARALLELISM
                   ) -> list[CalibratedLearner]:
-    """One `CalibratedLearner` per spec; all k x len(specs) fits share one pool of threads.
+    """One `CalibratedLearner` per spec.
 
     For each fold j the learner is fitted on the other folds and an isotonic
     map is fitted from its score on fold j to the label. `folded` carries a
     fold number in 0..k-1 per row (see `stratified_folds`).
     """
+    fitted = fit_subsets(specs, folded, {j: F.col(fold) != j for j in range(k)}, features, label, parallelism)
 
-    def one(task):
-        spec, j = task
-        learner = fit_learner(spec, folded.where(F.col(fold) != j), features, label)
-        held = learner.transform(folded.where(F.col(fold) == j), prob=None, score="_score")
-        iso = IsotonicRegression(featuresCol="_score", labelCol=LABEL_COL, isotonic=True).fit(
-            held.select("_score", F.col(label).cast("double").alias(LABEL_COL))
-        )
-        return (spec.name, j), (learner, iso)
+    def calibrated(key):
+        learner = fitted[key]
+        held = learner.transform(folded.where(F.col(fold) == key[0]), prob=None, score="_score")
+        return learner, IsotonicRegression(featuresCol="_score", labelCol=LABEL_COL, isotonic=True).fit(
+            held.select("_score", F.col(label).cast("double").alias(LABEL_COL)))
 
-    tasks = slowest_first([(spec, j) for spec in specs for j in range(k)], lambda t: t[0])
-    fitted = dict(parallel_map(one, tasks, parallelism))
-    return [CalibratedLearner(spec.name, [fitted[(spec.name, j)] for j in range(k)]) for spec in specs]
+    keys = [(j, spec.name) for spec in specs for j in range(k)]
+    members = dict(zip(keys, parallel_map(calibrated, keys, parallelism), strict=True))
+    return [CalibratedLearner(spec.name, [members[(j, spec.name)] for j in range(k)]) for spec in specs]
 
 
 def calibrate(spec: LearnerSpec, folded: DataFrame, k: int = 5, features: list[str] = DIFF_FEATURES,
@@ -290,19 +308,3 @@ def calibrate(spec: LearnerSpec, folded: DataFrame, k: int = 5, features: list[s
               ) -> CalibratedLearner:
     """Fit `spec` on all folds but one and an isotonic map on the held-out fold, k times."""
     return calibrate_all([spec], folded, k, features, label, fold, parallelism)[0]
-
-
-# --- small metadata files ----------------------------------------------------------------------
-
-def session() -> SparkSession:
-    """The active session, also from a worker thread of `parallel_map`."""
-    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-
-
-def write_json(spark: SparkSession, obj: dict, path: str) -> None:
-    """Write one JSON document through Spark, so it lands on the same storage as the models."""
-    spark.createDataFrame([(json.dumps(obj),)], "value string").coalesce(1).write.mode("overwrite").text(path)
-
-
-def read_json(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.text(path).first()[0])

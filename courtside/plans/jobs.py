@@ -89,12 +89,13 @@ def train_and_score(spark: SparkSession, train: DataFrame, scoring: DataFrame, o
     gives.
     """
     complete = materialize(mu.complete_cases(train).select(*GAME_KEY, "label", *DIFF_FEATURES), "train")
-    oof = va.oof_predictions(complete, learners)
-    comparison = va.model_comparison(va.walk_forward_scores(oof), va.kfold_scores(complete, learners),
-                                     va.mean_blend_scores(oof))
+    oof, kfold, calibrated = ln.together(
+        lambda: va.oof_predictions(complete, learners), lambda: va.kfold_scores(complete, learners),
+        lambda: en.calibrated_learners(complete, learners))
+    comparison = va.model_comparison(va.walk_forward_scores(oof), kfold, va.mean_blend_scores(oof))
     write_table(comparison, f"{out_dir}/model_comparison", sink)
     model_path = f"{out_dir}/model"
-    en.fit_stacked_ensemble(complete, oof, learners).save(model_path)
+    en.stack(complete, oof, calibrated).save(model_path)
     model = en.StackedEnsembleModel.load(spark, model_path)
     write_table(en.score_matchups(model, scoring), f"{out_dir}/predictions", sink)
     return read_written(spark, f"{out_dir}/predictions", PREDICTION_SCHEMA, sink)
@@ -103,7 +104,9 @@ def train_and_score(spark: SparkSession, train: DataFrame, scoring: DataFrame, o
 def fit_and_save(train: DataFrame, model_path: str, learners=ln.LEARNERS) -> None:
     """Fit the stacked ensemble on the complete rows of `train` and save it (no evaluation)."""
     complete = materialize(mu.complete_cases(train).select(*GAME_KEY, "label", *DIFF_FEATURES), "train")
-    en.fit_stacked_ensemble(complete, va.oof_predictions(complete, learners), learners).save(model_path)
+    oof, calibrated = ln.together(lambda: va.oof_predictions(complete, learners),
+                                  lambda: en.calibrated_learners(complete, learners))
+    en.stack(complete, oof, calibrated).save(model_path)
 
 
 def season_scoring(t: Tables, season: int) -> DataFrame:

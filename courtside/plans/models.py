@@ -111,7 +111,8 @@ def blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save, reload and score the training games with the reloaded ensemble."""
     train = training_rows(Tables(spark, data_dir))
-    model = en.fit_stacked_ensemble(train, va.oof_predictions(train))
+    oof, calibrated = ln.together(lambda: va.oof_predictions(train), lambda: en.calibrated_learners(train))
+    model = en.stack(train, oof, calibrated)
     path = work_dir(spark, "ensemble")
     model.save(path)
     reloaded = en.StackedEnsembleModel.load(spark, path)
@@ -132,8 +133,8 @@ def mean_blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     train = training_rows(Tables(spark, data_dir))
-    oof = va.oof_predictions(train)
-    return va.model_comparison(va.walk_forward_scores(oof), va.kfold_scores(train), va.mean_blend_scores(oof))
+    oof, kfold = ln.together(lambda: va.oof_predictions(train), lambda: va.kfold_scores(train))
+    return va.model_comparison(va.walk_forward_scores(oof), kfold, va.mean_blend_scores(oof))
 
 
 def walk_forward_season_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "courtside", shuffle_partitions: int | None = None,
@@ -57,7 +59,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/courtside/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str = "table"):
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Compute `df` once into a Parquet table under the shared work folder and read it back.
 
     This cuts the lineage like `checkpoint()`, so a lost executor never
@@ -65,15 +67,31 @@ def materialize(df, name: str = "table"):
     no record of the original one: `Dataset.checkpoint()` keeps the source
     plan's inferred constraints, which for the wide, self-joined matchup
     plans exhaust the driver's memory.
-
-    Without `spark.checkpoint.dir` the table is persisted (memory, then
-    disk) instead; lost partitions are then recomputed from the lineage.
     """
     spark = df.sparkSession
-    if not use_checkpoint_dir(spark):
-        from pyspark import StorageLevel
-
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_all(parts: list[DataFrame], name: str = "table", parallelism: int = 16) -> DataFrame:
+    """Store every table of `parts`, which have the same columns, by its own job; one table of all their rows."""
+    spark = parts[0].sparkSession
+    paths = [work_dir(spark, name) for _ in parts]
+    with ThreadPoolExecutor(parallelism) as pool:
+        list(pool.map(lambda part, path: part.write.parquet(path), parts, paths))
+    return spark.read.parquet(*paths)
+
+
+def active_session() -> SparkSession:
+    """The active session, also from a worker thread."""
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
+def write_json(spark: SparkSession, obj: dict, path: str) -> None:
+    """Write one JSON document through Spark, so it lands on the same storage as the models."""
+    spark.createDataFrame([(json.dumps(obj),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.text(path).first()[0])

@@ -14,6 +14,7 @@ from courtside.operators import ensemble as en
 from courtside.operators import evaluation as ev
 from courtside.operators import learners as ln
 from courtside.operators import validation as va
+from courtside.operators.boosting import fit_boosted
 from courtside.schemas import DIFF_FEATURES, GAME_KEY
 
 N_ROWS = 400
@@ -143,7 +144,7 @@ def test_oof_scores_and_stacked_ensemble_round_trip(spark, table, tmp_path_facto
     blend = va.mean_blend_scores(oof).collect()
     assert [r["model"] for r in blend] == ["ensemble"]
 
-    model = en.fit_stacked_ensemble(df, oof, learners=SMALL, parallelism=3)
+    model = en.stack(df, oof, en.calibrated_learners(df, SMALL, parallelism=3))
     path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "test-ensemble")
     model.save(path)
     reloaded = en.StackedEnsembleModel.load(spark, path)
@@ -169,3 +170,26 @@ def test_score_matchups_defaults_incomplete_rows(spark, table):
     assert len(out) == 5
     assert sum(1 for r in out if r["pred"] == 0.5) >= 1
     assert all(r["pred"] == round(r["pred"], 4) for r in out)
+
+
+def test_boosted_trees_of_a_subset_do_not_depend_on_the_others_or_on_partitions(table):
+    _, _, _, df = table
+    early, late = F.col("season") < 2015, F.col("season") >= 2015
+    params = {**SMALL_BOOSTING.params, "rounds": 3}
+    _, together = fit_boosted(df, [early, late], params, DIFF_FEATURES)
+    (alone,) = fit_boosted(df.where(late).repartition(5), [F.lit(True)], params, DIFF_FEATURES)
+    assert together.trees[:2] == alone.trees[:2]
+    assert np.allclose(together.trees[2], alone.trees[2])
+
+
+def test_boosting_splits_on_the_one_feature_that_decides(spark):
+    rows = [(float(i), float(i % 3), int(i >= 60)) for i in range(100)]
+    df = spark.createDataFrame(rows, "a double, b double, label int")
+    params = {"rounds": 1, "max_depth": 1, "learning_rate": 1.0, "subsample": 1.0, "seed": 1}
+    (fitted,) = fit_boosted(df, [F.lit(True)], params, ["a", "b"])
+    (feature,), (threshold,), (value,) = fitted.trees
+    assert feature == [0] and 55 <= threshold[0] <= 62
+    margin = {r["a"]: r["m"] for r in fitted.transform(df, prob=None, score="m").collect()}
+    assert np.isclose(fitted.start, np.log(0.4 / 0.6))
+    assert np.isclose(margin[0.0], fitted.start + value[0]) and np.isclose(margin[99.0], fitted.start + value[1])
+    assert value[0] < 0 < value[1]
