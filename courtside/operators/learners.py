@@ -90,11 +90,6 @@ def parallel_map(fn, items, parallelism: int = DEFAULT_PARALLELISM) -> list:
         return list(pool.map(fn, items))
 
 
-def together(*jobs) -> list:
-    """Results of functions without arguments, run side by side."""
-    return parallel_map(lambda job: job(), jobs)
-
-
 # --- scaling -----------------------------------------------------------------------------------
 
 def scaler_stats(train: DataFrame, features: list[str] = DIFF_FEATURES) -> tuple[int, dict]:
@@ -224,7 +219,11 @@ def fit_learner(spec: LearnerSpec, train: DataFrame, features: list[str] = DIFF_
 
 def fit_subsets(specs, train: DataFrame, subsets: dict, features: list[str] = DIFF_FEATURES, label: str = "label",
                 parallelism: int = DEFAULT_PARALLELISM) -> dict:
-    """(subset name, learner name) -> learner fitted on the rows of `train` that meet the subset's condition."""
+    """(subset name, learner name) -> learner fitted on the rows of `train` that meet the subset's condition.
+
+    Half of the cores at most serve the other learners' fits, so that the many short jobs of the
+    boosted trees don't queue behind them.
+    """
 
     def one(task):
         spec, names = task
@@ -236,7 +235,8 @@ def fit_subsets(specs, train: DataFrame, subsets: dict, features: list[str] = DI
 
     names = list(subsets)
     tasks = [(spec, part) for spec in specs for part in ([names] if spec.name == "boosting" else [[n] for n in names]) if part]
-    fitted = parallel_map(one, slowest_first(tasks, lambda t: t[0]), parallelism)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    fitted = parallel_map(one, slowest_first(tasks, lambda t: t[0]), min(parallelism, 1 + max(1, cores // 2)))
     return {key: learner for part in fitted for key, learner in part.items()}
 
 
@@ -281,30 +281,34 @@ class CalibratedLearner:
         return cls(meta["name"], members)
 
 
-def calibrate_all(specs, folded: DataFrame, k: int = 5, features: list[str] = DIFF_FEATURES,
-                  label: str = "label", fold: str = "fold", parallelism: int = DEFAULT_PARALLELISM
-                  ) -> list[CalibratedLearner]:
-    """One `CalibratedLearner` per spec.
+def calibrate_all(names: list[str], folded: DataFrame, fitted: dict, k: int = 5, label: str = "label",
+                  fold: str = "fold", parallelism: int = DEFAULT_PARALLELISM) -> list[CalibratedLearner]:
+    """One `CalibratedLearner` per learner name.
 
-    For each fold j the learner is fitted on the other folds and an isotonic
-    map is fitted from its score on fold j to the label. `folded` carries a
-    fold number in 0..k-1 per row (see `stratified_folds`).
+    `fitted` maps (fold, learner name) to the learner fitted on the other
+    folds (see `other_folds`); an isotonic map is fitted from its score on
+    the fold itself to the label. `folded` carries a fold number in 0..k-1
+    per row (see `stratified_folds`).
     """
-    fitted = fit_subsets(specs, folded, {j: F.col(fold) != j for j in range(k)}, features, label, parallelism)
 
     def calibrated(key):
-        learner = fitted[key]
-        held = learner.transform(folded.where(F.col(fold) == key[0]), prob=None, score="_score")
-        return learner, IsotonicRegression(featuresCol="_score", labelCol=LABEL_COL, isotonic=True).fit(
+        held = fitted[key].transform(folded.where(F.col(fold) == key[0]), prob=None, score="_score")
+        return fitted[key], IsotonicRegression(featuresCol="_score", labelCol=LABEL_COL, isotonic=True).fit(
             held.select("_score", F.col(label).cast("double").alias(LABEL_COL)))
 
-    keys = [(j, spec.name) for spec in specs for j in range(k)]
+    keys = [(j, name) for name in names for j in range(k)]
     members = dict(zip(keys, parallel_map(calibrated, keys, parallelism), strict=True))
-    return [CalibratedLearner(spec.name, [members[(j, spec.name)] for j in range(k)]) for spec in specs]
+    return [CalibratedLearner(name, [members[(j, name)] for j in range(k)]) for name in names]
+
+
+def other_folds(k: int, fold: str = "fold") -> dict[int, Column]:
+    """For each fold, the condition that a row is in another one."""
+    return {j: F.col(fold) != j for j in range(k)}
 
 
 def calibrate(spec: LearnerSpec, folded: DataFrame, k: int = 5, features: list[str] = DIFF_FEATURES,
               label: str = "label", fold: str = "fold", parallelism: int = DEFAULT_PARALLELISM
               ) -> CalibratedLearner:
     """Fit `spec` on all folds but one and an isotonic map on the held-out fold, k times."""
-    return calibrate_all([spec], folded, k, features, label, fold, parallelism)[0]
+    fitted = fit_subsets([spec], folded, other_folds(k, fold), features, label, parallelism)
+    return calibrate_all([spec.name], folded, fitted, k, label, fold, parallelism)[0]

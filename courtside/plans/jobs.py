@@ -20,7 +20,6 @@ from courtside.operators import ensemble as en
 from courtside.operators import learners as ln
 from courtside.operators import matchups as mu
 from courtside.operators import seeds as se
-from courtside.operators import validation as va
 from courtside.plans import brackets as bp
 from courtside.plans.features import profile_of
 from courtside.schemas import DIFF_FEATURES, GAME_KEY
@@ -89,13 +88,10 @@ def train_and_score(spark: SparkSession, train: DataFrame, scoring: DataFrame, o
     gives.
     """
     complete = materialize(mu.complete_cases(train).select(*GAME_KEY, "label", *DIFF_FEATURES), "train")
-    oof, kfold, calibrated = ln.together(
-        lambda: va.oof_predictions(complete, learners), lambda: va.kfold_scores(complete, learners),
-        lambda: en.calibrated_learners(complete, learners))
-    comparison = va.model_comparison(va.walk_forward_scores(oof), kfold, va.mean_blend_scores(oof))
+    model, comparison = en.fit_ensemble(complete, learners, compare=True)
     write_table(comparison, f"{out_dir}/model_comparison", sink)
     model_path = f"{out_dir}/model"
-    en.stack(complete, oof, calibrated).save(model_path)
+    model.save(model_path)
     model = en.StackedEnsembleModel.load(spark, model_path)
     write_table(en.score_matchups(model, scoring), f"{out_dir}/predictions", sink)
     return read_written(spark, f"{out_dir}/predictions", PREDICTION_SCHEMA, sink)
@@ -104,9 +100,7 @@ def train_and_score(spark: SparkSession, train: DataFrame, scoring: DataFrame, o
 def fit_and_save(train: DataFrame, model_path: str, learners=ln.LEARNERS) -> None:
     """Fit the stacked ensemble on the complete rows of `train` and save it (no evaluation)."""
     complete = materialize(mu.complete_cases(train).select(*GAME_KEY, "label", *DIFF_FEATURES), "train")
-    oof, calibrated = ln.together(lambda: va.oof_predictions(complete, learners),
-                                  lambda: en.calibrated_learners(complete, learners))
-    en.stack(complete, oof, calibrated).save(model_path)
+    en.fit_ensemble(complete, learners)[0].save(model_path)
 
 
 def season_scoring(t: Tables, season: int) -> DataFrame:

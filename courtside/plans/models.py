@@ -111,8 +111,7 @@ def blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save, reload and score the training games with the reloaded ensemble."""
     train = training_rows(Tables(spark, data_dir))
-    oof, calibrated = ln.together(lambda: va.oof_predictions(train), lambda: en.calibrated_learners(train))
-    model = en.stack(train, oof, calibrated)
+    model, _ = en.fit_ensemble(train)
     path = work_dir(spark, "ensemble")
     model.save(path)
     reloaded = en.StackedEnsembleModel.load(spark, path)
@@ -133,7 +132,11 @@ def mean_blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     train = training_rows(Tables(spark, data_dir))
-    oof, kfold = ln.together(lambda: va.oof_predictions(train), lambda: va.kfold_scores(train))
+    folded = materialize(ev.stratified_folds(train, GAME_KEY, k=5, seed=42))
+    seasons = va.earlier_seasons(train)
+    fitted = ln.fit_subsets(ln.LEARNERS, folded, {**seasons, **ln.other_folds(5)})
+    oof = va.season_predictions(folded, {key: learner for key, learner in fitted.items() if key[0] in seasons})
+    kfold = va.fold_scores(folded, {key: learner for key, learner in fitted.items() if key[0] not in seasons})
     return va.model_comparison(va.walk_forward_scores(oof), kfold, va.mean_blend_scores(oof))
 
 

@@ -144,7 +144,9 @@ def test_oof_scores_and_stacked_ensemble_round_trip(spark, table, tmp_path_facto
     blend = va.mean_blend_scores(oof).collect()
     assert [r["model"] for r in blend] == ["ensemble"]
 
-    model = en.stack(df, oof, en.calibrated_learners(df, SMALL, parallelism=3))
+    model, comparison = en.fit_ensemble(df, SMALL, compare=True, parallelism=3)
+    assert {(r["scheme"], r["model"]) for r in comparison.collect()} == {
+        (s, m) for s in ("walk_forward", "kfold") for m in ("logistic", "forest", "boosting", "ensemble")}
     path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "test-ensemble")
     model.save(path)
     reloaded = en.StackedEnsembleModel.load(spark, path)
