@@ -8,9 +8,11 @@ still takes it, and closes the fullest when it has to open another.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,21 @@ END = 2
 
 
 def load_encoding(ranks_file: str):
-    """The byte-level encoder of a rank file (`token rank` lines, tokens in base 64)."""
+    """The byte-level encoder of a rank file (`token rank` lines, tokens in base 64).
+
+    Its special tokens are the added tokens of the tokenizer description beside it, which has the
+    same name but ends in .json.
+    """
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in lines if line.strip())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(ranks_file)[0] + ".json", "rb") as description:
+        added = json.load(description)["added_tokens"]
+    if any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on the text around them are not supported")
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
+                             special_tokens={token["content"]: token["id"] for token in added})
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, text: str = "text",
@@ -39,13 +50,14 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, text: s
 
     A document is its token ids and an end mark (id 2); null and empty texts are the end mark
     alone. Documents longer than `capacity` are cut into full pieces, the first taking the
-    remainder. The strings of special tokens count as ordinary text. `ids` and the checksum
-    are over little-endian unsigned 32-bit ids. `ranks_file` must exist on every executor.
+    remainder. An added token's string, such as <|endoftext|>, is that one token wherever it
+    stands in a text. `ids` and the checksum are over little-endian unsigned 32-bit ids.
+    `ranks_file` and the description beside it must exist on every executor.
     """
     fields = "doc_id long, piece int, start long, length long, ids_crc32 long" + (", ids binary" if keep_ids else "")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(ranks_file).encode_ordinary
+        encode = partial(load_encoding(ranks_file).encode, allowed_special="all")
         for batch in batches:
             rows = []
             for key, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):

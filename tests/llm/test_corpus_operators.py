@@ -164,6 +164,18 @@ def test_pieces_rebuild_their_documents_and_sequences_have_no_gaps(rows, docs, n
     assert packing.pack(packing.token_pieces(no_docs, packing.default_ranks())).count() == 0
 
 
+def test_added_tokens_are_found_in_plain_text(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "one  <|endoftext|><|endoftext|>\n two", "<|endoftext|>", "<|endoftext |>"]  # made up for this test
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.token_pieces(table, packing.default_ranks(), keep_ids=True).collect()
+    found = {p.doc_id: np.frombuffer(p.ids, "<u4").tolist() for p in pieces}
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
+    assert found[0] == [64, 220, 50256, 275, 2]
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
