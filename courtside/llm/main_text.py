@@ -3,9 +3,10 @@
 Pages of one host share a template. Every element and every text block gets an occurrence
 vector (in which pages of the host it stands, and how often), summed into a fingerprint.
 Elements and texts with the same vector form an equivalence class: a text in the class of
-the element that holds it is the same on every page, so it belongs to the template. Classes
-nest as their elements do; what stands in the remaining slots of the content area, outside
-navigation, notices, adverts and the like, is the main text.
+the element that holds it is the same on every page, so it belongs to the template. So does
+a text that stands equally often on every page, whatever else its element holds: it is in the
+class of the page's skeleton. Classes nest as their elements do; what stands in the remaining
+slots of the content area, outside navigation, notices, adverts and the like, is the main text.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -132,17 +134,36 @@ def _number(*parts: str) -> int:
                           "little", signed=True)
 
 
+#: Paths that stand for the skeleton of pages with and without an <article> or <main>, and for a page's whole text.
+ARTICLE, BODY, WHOLE = (_number(name) for name in ("article", "body", "whole"))
+
+
+def _on_page(blocks: list[Block]) -> tuple[int, list[int]]:
+    """The page's skeleton, and for each block a hash of its text and how often that stands on the page."""
+    times = Counter(b.text for b in blocks)
+    skeleton = ARTICLE if blocks and blocks[0].in_article else BODY
+    return skeleton, [_number(str(skeleton), str(times[b.text]), b.text) for b in blocks]
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host, element path and text in it: in how many pages, and their vector's fingerprint."""
+    """For each host, element path and text in it: in how many pages, and their vector's fingerprint.
+
+    Skeletons count as elements that hold all texts of their page.
+    """
     for batch in batches:
         seen: dict[tuple[str, int, int], list[int]] = {}
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             counts: dict[tuple[int, int], int] = {}
-            for block in page_blocks(page):
+            blocks = page_blocks(page)
+            for block in blocks:
                 if not block.heading:
                     path = _number(block.path)
                     for token in ((path, 0), (path, _number(block.path, block.text))):
                         counts[token] = counts.get(token, 0) + 1
+            if blocks:
+                skeleton, texts = _on_page(blocks)
+                counts |= {(skeleton, token): 1 for token in (0, *texts)}
+                counts[WHOLE, _number(*(b.text for b in blocks))] = 1
             content = _number(page)
             for token, n in counts.items():
                 entry = seen.setdefault((host, *token), [0, 0])
@@ -155,30 +176,35 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["host", "path", "token", "pages", "vector"])
 
 
-def site_templates(pages: DataFrame, min_pages: int = 10) -> DataFrame:
-    """`host` and `template`: the hashes of texts that stand in their element on every page of the host.
+def site_templates(pages: DataFrame, min_pages: int = 10, min_site: int = 3) -> DataFrame:
+    """`host` and `template`: the hashes of texts that stand in their element, or equally often, on every page of the host.
 
-    An element counts when it occurs in at least `min_pages` pages of different content.
+    An element counts when it occurs in at least `min_pages` pages, and the host has as many
+    different texts. For whole pages `min_site` is enough: on fewer, a template can't be told
+    from copies of one story.
     """
     seen = pages.select("host", "html").mapInArrow(
         _occurrences, "host string, path long, token long, pages long, vector long")
     # 2**62 wraps: sums of many partial fingerprints stay within a long
     wrapped = F.sum(F.col("vector").cast("decimal(38,0)")) % F.lit(2**62).cast("decimal(38,0)")
     tokens = seen.groupBy("host", "path", "token").agg(F.sum("pages").alias("pages"), wrapped.alias("vector"))
-    contents = pages.groupBy("host").agg(F.approx_count_distinct(F.xxhash64("html")).alias("contents"))
-    elements = tokens.filter("token = 0 and pages >= %d" % min_pages).select("host", "path", "vector")
-    constant = tokens.filter("token != 0").join(elements, ["host", "path", "vector"])
-    return (constant.join(contents.filter(F.col("contents") >= min_pages), "host")
-            .groupBy("host").agg(F.sort_array(F.collect_set("token")).alias("template")))
+    whole, least = F.col("path") == WHOLE, F.when(F.col("path").isin(ARTICLE, BODY), min_site).otherwise(min_pages)
+    tokens = materialize(tokens.filter(whole | (F.col("pages") >= least)), "site-texts")
+    contents = tokens.filter(whole).groupBy("host").agg(F.count(F.lit(1)).alias("contents"))
+    elements = tokens.filter("token = 0").join(contents, "host").filter(F.col("contents") >= least)
+    constant = tokens.filter("token != 0").join(elements.select("host", "path", "vector"), ["host", "path", "vector"])
+    return constant.groupBy("host").agg(F.sort_array(F.collect_set("token")).alias("template"))
 
 
 @F.arrow_udf(StringType())
 def _main_text(page: pa.Array, template: pa.Array) -> pa.Array:
     texts = []
     for body, constant in zip(page.to_pylist(), template.to_pylist(), strict=True):
-        dropped = set(constant or ())
-        texts.append("\n".join(b.text for b in page_blocks(body)
-                               if b.heading or not dropped or _number(b.path, b.text) not in dropped))
+        blocks, dropped = page_blocks(body), set(constant or ())
+        if dropped:
+            blocks = [b for b, token in zip(blocks, _on_page(blocks)[1], strict=True)
+                      if token not in dropped and (b.heading or _number(b.path, b.text) not in dropped)]
+        texts.append("\n".join(b.text for b in blocks))
     return pa.array(texts, pa.string())
 
 

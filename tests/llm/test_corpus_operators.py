@@ -221,6 +221,19 @@ def test_main_text_leaves_the_template_out(spark):
     assert found[98] == "" and found[99] == "x"
 
 
+def test_a_text_on_every_page_is_template_whatever_stands_beside_it(spark):
+    page = lambda host, i: (f"http://{host}.example/{i}", f"""<body><article id="post-{i}"><h1>Title {i}</h1><p>Read our other stories.</p>
+        <p>Story {i} of {host}</p><p>* * *</p><p>{"Seen twice" if i % 2 else "Seen"}</p><p>* * *</p></article></body>""")
+    rows = [page(host, i) for host, n in (("large", 30), ("small", 4), ("pair", 2)) for i in range(n)]
+    copies = [(f"http://copies.example/{i}", f"<body><!-- {i} --><p>One story</p></body>") for i in range(12)]
+    table = spark.createDataFrame([*rows, *copies], "url string, html string")
+    found = {r.url: r.text for r in main_text.extract_main_text(table).select("page.url", "text").collect()}
+    assert found["http://large.example/3"] == "Title 3\nStory 3 of large\nSeen twice"
+    assert found["http://small.example/2"] == "Title 2\nStory 2 of small\nSeen"
+    assert "Read our other stories." in found["http://pair.example/1"]
+    assert found["http://copies.example/5"] == "One story"
+
+
 def test_neighbours_are_exact_on_small_tables(spark):
     rng = np.random.default_rng(2)
     data = rng.normal(size=(300, 6)).round(2)
