@@ -22,6 +22,8 @@ from courtside.llm.shingles import mix
 from courtside.session import materialize
 
 LENGTH, GRAM = 50, 16
+#: Runs or windows, about, that Python hands over at a time.
+CHUNK = 200_000
 _STEPS = [np.uint64(s) for s in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
 
@@ -45,40 +47,38 @@ def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["name", "content", "id", "row", "start", "count"]
+    pack = lambda parts: pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], names=names)
     for batch in batches:
-        parts = [[np.zeros(0, np.int64)] * 6]
-        for doc, row, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            data = text.encode("utf-8", "surrogatepass")
+        parts, held = [], 0
+        for doc, row, text in zip(*batch.columns, strict=True):
+            data = text.as_py().encode("utf-8", "surrogatepass")
             if len(data) >= LENGTH:
                 name, content, start, count = window_runs(data)
-                parts.append([name, content, np.full(len(name), doc), np.full(len(name), row), start, count])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*parts, strict=True)],
-                                         names=["name", "content", "id", "row", "start", "count"])
+                parts.append([name, content, np.full(len(name), doc.as_py()), np.full(len(name), row.as_py()), start, count])
+                held += len(name)
+            if held >= CHUNK:
+                yield pack(parts)
+                parts, held = [], 0
+        if parts:
+            yield pack(parts)
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle(runs: DataFrame) -> DataFrame:
     """Runs with an earlier copy (`copied`), and those that may share some windows with another run.
 
-    Runs of one name are all in this task.
+    A name can stand in a large part of all documents, so its runs are never gathered: they are
+    aggregated, and the stored results joined back, which lets Spark split a common name over tasks.
     """
-    parts = list(batches)
-    if not sum(b.num_rows for b in parts):
-        return
-    table = pa.Table.from_batches(parts)
-    name, content, doc, row, start, count = (c.to_numpy() for c in table.columns)
-    order = np.lexsort((doc, content, name))
-    name, content, doc = name[order], content[order], doc[order]
-    new_name = np.concatenate([[True], name[1:] != name[:-1]])
-    new_content = new_name | np.concatenate([[True], content[1:] != content[:-1]])
-    first = doc[np.flatnonzero(new_content)][np.cumsum(new_content) - 1]
-    group = np.cumsum(new_name) - 1
-    bounds = np.flatnonzero(new_name)
-    mixed = (np.minimum.reduceat(first, bounds) < np.maximum.reduceat(first, bounds))[group]
-    copied = doc > first
-    keep = copied | mixed
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(c) for c in (doc[keep], row[order][keep], start[order][keep], count[order][keep], copied[keep])],
-        names=["id", "row", "start", "count", "copied"])
+    ids = runs.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    shared = materialize(ids.filter("low < high").select("name"), "shared-names")
+    runs = materialize(runs.join(shared, "name", "left_semi"), "shared-runs")
+    firsts = materialize(runs.groupBy("name", "content").agg(F.min("id").alias("first")), "first-copies")
+    spread = firsts.groupBy("name").agg(F.min("first").alias("low"), F.max("first").alias("high"))
+    mixed = materialize(spread.filter("low < high").select("name", F.lit(True).alias("mixed")), "mixed-names")
+    judged = runs.join(firsts, ["name", "content"]).join(mixed, "name", "left")
+    return judged.withColumn("copied", F.col("id") > F.col("first")).filter("copied or mixed").select(
+        "id", "row", "start", "count", "copied")
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,22 +94,47 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.take(pa.array(found, pa.int64())).select(["id", "row", "start", "count"])
 
 
-def _windows(text: pa.Array, runs: pa.Array) -> pa.Array:
-    rows = []
-    for body, open_runs in zip(text.to_pylist(), runs.to_pylist(), strict=True):
-        data = body.encode("utf-8", "surrogatepass")
-        rows.append([{"window": data[p:p + LENGTH], "start": p} for r in open_runs for p in range(r["start"], r["start"] + r["count"])])
-    return pa.array(rows, pa.list_(pa.struct([("window", pa.binary()), ("start", pa.int64())])))
+def _spans(runs: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(starts, counts) of each row's runs; a null row has none."""
+    flat = runs.flatten()
+    starts, counts = (flat.field(name).to_numpy(zero_copy_only=False) for name in ("start", "count"))
+    ends = np.cumsum(runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    for begin, end in zip([0, *ends[:-1]], ends, strict=True):
+        yield starts[begin:end], counts[begin:end]
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the runs of each text, a bounded number at a time."""
+    def pack(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        windows, *numbers = (np.concatenate(c) for c in zip(*parts, strict=True))
+        fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(LENGTH), len(windows), [None, pa.py_buffer(windows)])
+        return pa.RecordBatch.from_arrays([fixed.cast(pa.binary()), *map(pa.array, numbers), pa.array(np.ones(len(windows), np.int64))],
+                                          names=["window", "id", "row", "start", "count"])
+
+    parts, held = [], 0
+    for batch in batches:
+        for doc, row, text, (starts, counts) in zip(*batch.columns[:3], _spans(batch.column(3)), strict=True):
+            data = np.frombuffer(text.as_py().encode("utf-8", "surrogatepass"), dtype=np.uint8)
+            places = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            for at in range(0, len(places), CHUNK):
+                part = places[at:at + CHUNK]
+                parts.append((np.lib.stride_tricks.sliding_window_view(data, LENGTH)[part],
+                              np.full(len(part), doc.as_py()), np.full(len(part), row.as_py()), part))
+                held += len(part)
+                if held >= CHUNK:
+                    yield pack(parts)
+                    parts, held = [], 0
+    if parts:
+        yield pack(parts)
 
 
 def _cut(text: pa.Array, runs: pa.Array) -> pa.Array:
     rows = []
-    for body, covered in zip(text.to_pylist(), runs.to_pylist(), strict=True):
-        data = body.encode("utf-8", "surrogatepass")
+    for body, (starts, counts) in zip(text, _spans(runs), strict=True):
+        data = body.as_py().encode("utf-8", "surrogatepass")
         change = np.zeros(len(data) + 1, dtype=np.int64)
-        for r in covered or ():
-            change[r["start"]] += 1
-            change[r["start"] + r["count"] + LENGTH - 1] -= 1
+        np.add.at(change, starts, 1)
+        np.add.at(change, starts + counts + LENGTH - 1, -1)
         gone = np.cumsum(change[:-1]) > 0
         spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
         kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes() if spans else data
@@ -128,14 +153,12 @@ def drop_repeated_substrings(docs: DataFrame, text: str = "text", doc_id: str =
     rows = keyed_texts(docs, text, doc_id).withColumn("row", F.col("key.a"))
     runs = rows.select("id", "row", "text").mapInArrow(
         _runs, "name long, content long, id long, row long, start long, count long")
-    settled = materialize(runs.repartition("name").mapInArrow(
-        _settle, "id long, row long, start long, count long, copied boolean"), "window-runs")
+    settled = materialize(_settle(runs), "window-runs")
 
     lists = lambda t: t.groupBy("id", "row").agg(F.collect_set(F.struct("start", "count")).alias("runs"))
     texts = rows.select("id", "row", "text").dropDuplicates(["id", "row"])
-    windows = F.arrow_udf(_windows, "array<struct<window: binary, start: long>>")
-    suffixes = texts.join(lists(settled.filter("not copied")), ["id", "row"]).select(
-        "id", "row", F.inline(windows("text", "runs"))).select("window", "id", "row", "start", F.lit(1).cast("long").alias("count"))
+    suffixes = texts.join(lists(settled.filter("not copied")), ["id", "row"]).mapInArrow(
+        _windows, "window binary, id long, row long, start long, count long")
     repeats = suffixes.repartitionByRange("window").sortWithinPartitions("window", "id").mapInArrow(
         _repeats, "id long, row long, start long, count long")
     covered = lists(settled.filter("copied").select("id", "row", "start", "count").union(repeats))

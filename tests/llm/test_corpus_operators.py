@@ -83,6 +83,17 @@ def test_repeated_substrings_stay_in_the_smallest_id_only(rows, docs, no_docs):
     assert suffix_dedup.drop_repeated_substrings(no_docs).count() == 0
 
 
+def test_a_passage_in_many_documents_is_never_gathered_in_python(spark, monkeypatch):
+    passage = "made up for this test: a passage that stands in every third document of the table"
+    texts = [f"{i} {passage if i % 3 == 0 else i * 7} {i}" for i in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    given, plain = [], type(table).mapInArrow
+    monkeypatch.setattr(type(table), "mapInArrow", lambda self, *a, **k: given.append(self.columns) or plain(self, *a, **k))
+    removed = {r.doc_id: r.n_removed for r in suffix_dedup.drop_repeated_substrings(table).select("doc.doc_id", "n_removed").collect()}
+    assert all((removed[i] >= len(passage)) == (i % 3 == 0 and i > 0) for i in range(300))
+    assert given and not any("name" in columns for columns in given)
+
+
 def components(rows):
     """(id, number of shingles, smallest id of the group) per row, from comparing all pairs."""
     def shingles(t):
