@@ -185,11 +185,13 @@ def learn_terms(labelled: DataFrame, min_share: float = 0.8) -> tuple[list[str],
 
     Words and word beginnings of four to eight letters are counted once per text and kept when
     at least `min_share` of their texts have label 1 and that is too unlikely to be chance among
-    so many candidates. Near copies of a text, recognised by their smallest word hash, count once.
+    so many candidates. Near copies of a text, whose words have the same smallest value under each of
+    four hashes, count once.
     """
+    smallest = lambda seed: F.array_min(F.transform("words", lambda w: F.xxhash64(F.lit(seed), w)))
     words = F.array_distinct(F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.char_length(w) >= 3))
     rows = labelled.select("label", words.alias("words")).withColumn(
-        "family", F.array_min(F.transform("words", lambda w: F.xxhash64(w)))).dropDuplicates(["family", "label"])
+        "family", F.array(*map(smallest, range(4)))).groupBy("family", "label").agg(F.min("words").alias("words"))
     total, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < total:
         return [], []

@@ -222,6 +222,19 @@ def test_toxicity_separates_held_out_texts(spark, no_docs):
     assert model.score(no_docs).count() == 0
 
 
+def test_only_copies_of_a_text_count_once(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(3000)]
+    # made up for this test: every text holds the one word whose hash is the smallest of many
+    common = spark.range(100_000).select(F.concat(F.lit("x"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("w"))
+    common = common.orderBy(F.xxhash64("w")).first()["w"]
+    made = lambda i: " ".join([common, *rng.choices(words, k=30), *(["blorgish"] if i % 4 == 0 else [])])
+    copies = [(" ".join([*words[:30], "snarkel"]), 1)] * 20
+    table = spark.createDataFrame([*((made(i), int(i % 4 == 0)) for i in range(200)), *copies], "text string, label int")
+    terms, stems = toxicity.learn_terms(table)
+    assert "blorgish" in terms and "snarkel" not in terms
+
+
 def test_main_text_leaves_the_template_out(spark):
     page = lambda i: (i, f"http://a.example/{i}", f"""<html><head><title>t{i}</title><script>if (a<b) "<p>"</script></head><body>
         <nav><li>Menu</nav><div class="cookie-notice">Accept</div><div><p>Always here</p></div>
