@@ -26,6 +26,8 @@ QUOTES = "\"“”„«»"
 MIN_FUZZY = 5
 #: Words apart within which two terms count as standing together.
 WINDOW = 12
+#: Words, at most, between the marks of a quotation.
+QUOTATION = 100
 #: Characters handled at once; one longer text is handled alone.
 CHUNK = 4_000_000
 
@@ -128,6 +130,29 @@ def _letters() -> np.ndarray:
     return np.array([chr(i).isalpha() for i in range(0x10000)])
 
 
+def _quoted(codes: np.ndarray, starts: np.ndarray, hits: np.ndarray, doc: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Whether the nearest marks around each of the words `hits` open and close a quotation of bounded length.
+
+    A mark opens towards the text it touches; one with space on both sides goes by its shape, or does both.
+    """
+    marks = np.flatnonzero(np.isin(codes, [ord(q) for q in QUOTES]))
+    if not len(marks):
+        return np.zeros(len(hits), dtype=bool)
+    left, right = np.where(marks > 0, codes[marks - 1], ord("\n")), codes[marks + 1]  # a line break ends every text
+    blank = lambda c: np.isin(c, [ord(s) for s in " \t\r\n\u00a0\u202f"])
+    letter = lambda c: _letters()[np.minimum(c, 0xFFFF)]
+    loose, tight = blank(left) & blank(right), ~blank(left) & ~blank(right)
+    opening = np.where(tight, letter(right) & ~letter(left), blank(left))
+    opens = np.where(loose, ~np.isin(codes[marks], [ord(q) for q in "”»"]), opening)
+    closes = np.where(loose, ~np.isin(codes[marks], [ord(q) for q in "“„«"]), ~opening)
+    after = np.searchsorted(marks, starts[hits])
+    inside = (after > 0) & (after < len(marks))
+    before, after = np.maximum(after - 1, 0), np.minimum(after, len(marks) - 1)
+    same_text = (marks[before] >= firsts[doc]) & (np.searchsorted(firsts, marks[after], side="right") - 1 == doc)
+    words = np.searchsorted(starts, marks)
+    return inside & same_text & opens[before] & closes[after] & (words[after] - words[before] <= QUOTATION)
+
+
 def _features(texts: list[str], automaton: TermAutomaton) -> tuple[np.ndarray, list[list[str]]]:
     """One row of FEATURES and the matched words for each text."""
     lowered = [t.lower() for t in texts]
@@ -139,9 +164,7 @@ def _features(texts: list[str], automaton: TermAutomaton) -> tuple[np.ndarray, l
     kind = automaton.match(codes, starts, ends)
     hits = np.flatnonzero(kind)
     doc = np.searchsorted(firsts, starts[hits], side="right") - 1
-    marks = np.flatnonzero(np.isin(codes, [ord(q) for q in QUOTES]))
-    before = np.searchsorted(marks, starts[hits]) - np.searchsorted(marks, firsts[doc])
-    quoted = before % 2 == 1
+    quoted = _quoted(codes, starts, hits, doc, firsts)
     close = (np.diff(hits) <= WINDOW) & (np.diff(doc) == 0)
     clustered = np.concatenate([[False], close]) | np.concatenate([close, [False]]) if len(hits) else quoted
     count = lambda which: np.bincount(doc[which], minlength=len(texts)).astype(float)

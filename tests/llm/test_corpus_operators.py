@@ -222,6 +222,15 @@ def test_toxicity_separates_held_out_texts(spark, no_docs):
     assert model.score(no_docs).count() == 0
 
 
+def test_only_terms_between_two_marks_count_as_quoted():
+    automaton = toxicity.TermAutomaton(["blorgish"], [])
+    # made up for this test
+    quoted = ['he said "you blorgish" twice', "« blorgish »", "„so blorgish“, er", '("blorgish.")', 'a 6" pipe, "blorgish" he said']
+    plain = ['a 6" pipe, blorgish', '"a" blorgish "b"', "« a » blorgish « b »", 'an "open one blorgish', '"' + "word " * 200 + 'blorgish"']
+    features, _ = toxicity._features([*quoted, *plain], automaton)
+    assert (features[:, toxicity.FEATURES.index("quoted")] > 0).tolist() == [True] * 5 + [False] * 5
+
+
 def test_only_copies_of_a_text_count_once(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(3000)]
