@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontaminate, licenses, line_dedup, main_text, neighbours, ngram_join, packing, suffix_dedup, toxicity
+from courtside.llm import (
+    clustering, decontaminate, licenses, line_dedup, main_text, neighbours, ngram_join, packing, sharding, suffix_dedup, toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +80,24 @@ def substring_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     """What exact substring deduplication leaves of every document: byte counts and a checksum."""
     cut = suffix_dedup.drop_repeated_substrings(_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among 40 after five rounds of k-means, with the clusters' inertia and centroid checksums."""
+    order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found, centroids = clustering.cluster_vectors(_table(spark, folder, "embeddings"), order)
+    inertia = {r["cluster"]: r["inertia"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    checksum = lambda centroid: hashlib.sha256(",".join(map(str, centroid.tolist())).encode()).hexdigest()
+    facts = spark.createDataFrame(
+        [(i, inertia.get(i, 0), sum(inertia.values()), checksum(c)) for i, c in enumerate(centroids)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal bytes, parted by language and length."""
+    docs = _table(spark, folder, "documents")
+    placed = sharding.shard_documents(docs, [F.col("lang"), F.log1p("n_chars")], 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
