@@ -20,8 +20,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.session import active_session, write_json
-
 BINS = 32
 #: Rows summed by one task of a level, counted once for each subset that holds them.
 ROWS_PER_TASK = 10_000
@@ -137,14 +135,6 @@ class BoostedTrees:
         adds = {prob: 1 / (1 + F.exp(-F.col("_margin"))), score: F.col("_margin")}
         return scored.select(*df.columns, *[value.alias(name) for name, value in adds.items() if name])
 
-    def save(self, path: str) -> None:
-        write_json(active_session(), {"learner": self.name, "features": self.features, "start": self.start,
-                                      "trees": self.trees}, f"{path}/meta")
-
-    @classmethod
-    def from_meta(cls, meta: dict) -> BoostedTrees:
-        return cls(meta["features"], meta["start"], *meta["trees"])
-
 
 def _quantiles(rows: DataFrame, width: int, subsets: int) -> tuple[int, np.ndarray, np.ndarray]:
     """Number of rows, and per subset the log odds of the label and the bins' upper ends (the last is infinite)."""

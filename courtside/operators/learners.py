@@ -1,21 +1,18 @@
-"""Base learners, z-score scaling and isotonic calibration on MLlib.
+"""Base learners, z-score scaling and isotonic calibration.
 
 Every learner maps the 28 differentials of a matchup to the probability
 that t1 (the lower id in training, the first-named team when scoring) wins.
 
 - logistic: z-scores fitted on the training rows, then L2 logistic
-  regression with penalty ||w||^2 / (2C) on the summed log loss; MLlib
-  minimises the mean loss plus regParam/2 ||w||^2, so regParam = 1 / (C n).
-- forest: random forest of bootstrapped trees.
+  regression with penalty ||w||^2 / (2C) on the summed log loss.
+- forest: MLlib's random forest of bootstrapped trees.
 - boosting: gradient-boosted trees with log loss.
 
-Fits run on distributed DataFrames; nothing but fitted parameters (28
-means and deviations, model coefficients) reaches the driver. Many small
-fits (validation folds) are submitted concurrently from driver threads, as
-MLlib's own `CrossValidator(parallelism=...)` does, so small-data fits fill
-the cluster instead of running one after another. Boosted trees of all folds
-grow together (`boosting.fit_boosted`), because each fit alone needs hundreds
-of short Spark jobs.
+Fits run on distributed DataFrames; nothing but fitted parameters and bounded
+sums reaches the driver. The regressions of all validation folds take their
+steps together (`logistic.fit_logistic`), and so do the boosted trees
+(`boosting.fit_boosted`); forests are submitted concurrently from driver
+threads, as MLlib's own `CrossValidator(parallelism=...)` does.
 """
 
 from __future__ import annotations
@@ -23,20 +20,17 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.boosting import BoostedTrees, fit_boosted
+from courtside.operators.logistic import LogisticModel, fit_logistic
+from courtside.operators.scorer import Calibrated, Linear, Trees, complete_trees, forest_trees, mean_probability, with_score
 from courtside.schemas import DIFF_FEATURES
-from courtside.session import active_session, read_json, write_json
+from courtside.session import active_session, work_dir
 
 FEATURES_COL = "_features"
 LABEL_COL = "_label"
@@ -59,7 +53,7 @@ class LearnerSpec:
 
 
 # Logistic regression: C is the inverse L2 strength on the summed log loss.
-LOGISTIC = LearnerSpec("logistic", {"C": 0.05, "max_iter": 1000, "tol": 1e-6})
+LOGISTIC = LearnerSpec("logistic", {"C": 0.05})
 # Random forest: 500 trees of depth 5, 8 rows per leaf, 5 features per split.
 FOREST = LearnerSpec("forest", {"num_trees": 500, "max_depth": 5, "min_rows_per_leaf": 8,
                                 "features_per_split": 5, "seed": 42})
@@ -114,171 +108,104 @@ def standardized(stats: dict, features: list[str] = DIFF_FEATURES) -> list[Colum
     return [((F.col(c) - F.lit(stats[c][0])) / F.lit(stats[c][1])).alias(c) for c in features]
 
 
-def feature_vector(features: list[str], stats: dict | None = None) -> Column:
-    """The features as one MLlib vector column (built-in expressions, no Python UDF)."""
-    cols = standardized(stats, features) if stats else [F.col(c) for c in features]
-    return array_to_vector(F.array(*[c.cast("double") for c in cols]))
+# --- fitting -----------------------------------------------------------------------------------
 
+def _vector(features: list[str]) -> Column:
+    return array_to_vector(F.array(*[F.col(c).cast("double") for c in features])).alias(FEATURES_COL)
 
-# --- fitting -----------------------------------------------------------------------------------
 
-def _estimator(spec: LearnerSpec, n: int):
-    p = spec.params
-    common = dict(featuresCol=FEATURES_COL, labelCol=LABEL_COL)
-    if spec.name == "logistic":
-        return LogisticRegression(
-            regParam=1.0 / (p["C"] * n), elasticNetParam=0.0, standardization=False, fitIntercept=True,
-            maxIter=p["max_iter"], tol=p["tol"], family="binomial", **common,
-        )
-    if spec.name == "forest":
-        return RandomForestClassifier(
-            numTrees=p["num_trees"], maxDepth=p["max_depth"], minInstancesPerNode=p["min_rows_per_leaf"],
-            featureSubsetStrategy=str(p["features_per_split"]), bootstrap=True, seed=p["seed"], **common,
-        )
-    raise ValueError(f"unknown learner {spec.name!r}")
-
-
-_MODEL_CLASSES = {
-    "logistic": LogisticRegressionModel,
-    "forest": RandomForestClassificationModel,
-}
-
-
-class FittedLearner:
-    """A fitted base learner: optional z-score constants plus an MLlib model."""
-
-    def __init__(self, spec: LearnerSpec, model, features: list[str], scaler: dict | None):
-        self.spec = spec
-        self.model = model
+class Forest:
+    """A fitted MLlib forest."""
+
+    name = "forest"
+
+    def __init__(self, model, features: list[str]):
+        self.model = model.setRawPredictionCol(_RAW).setProbabilityCol(_PROB).setPredictionCol(_PRED)
         self.features = list(features)
-        self.scaler = scaler
-        model.setFeaturesCol(FEATURES_COL)
-        model.setRawPredictionCol(_RAW).setProbabilityCol(_PROB).setPredictionCol(_PRED)
-
-    @property
-    def name(self) -> str:
-        return self.spec.name
-
-    def _apply(self, df: DataFrame) -> DataFrame:
-        return self.model.transform(df.withColumn(FEATURES_COL, feature_vector(self.features, self.scaler)))
-
-    def transform(self, df: DataFrame, prob: str | None = "p", score: str | None = None) -> DataFrame:
-        """Add P(t1 wins) as `prob` and/or the calibration score as `score`.
-
-        The score is the margin for logistic and the probability for the forest.
-        """
-        out = self._apply(df)
-        adds = []
-        if prob:
-            adds.append(vector_to_array(F.col(_PROB))[1].alias(prob))
-        if score:
-            src = _PROB if self.name == "forest" else _RAW
-            adds.append(vector_to_array(F.col(src))[1].alias(score))
-        return out.select(*df.columns, *adds)
-
-    def coefficients(self) -> list[tuple[str, float]]:
-        """(feature, coefficient) pairs and ('intercept', b) of a logistic learner."""
-        if self.name != "logistic":
-            raise ValueError("coefficients exist only for the logistic learner")
-        w = self.model.coefficients.toArray().tolist()
-        return list(zip(self.features, map(float, w))) + [("intercept", float(self.model.intercept))]
-
-    def save(self, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/model")
-        meta = {"learner": self.spec.name, "params": self.spec.params, "features": self.features,
-                "scaler": self.scaler}
-        write_json(active_session(), meta, f"{path}/meta")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FittedLearner | BoostedTrees":
-        meta = read_json(spark, f"{path}/meta")
-        if meta["learner"] == BoostedTrees.name:
-            return BoostedTrees.from_meta(meta)
-        scaler = {k: tuple(v) for k, v in meta["scaler"].items()} if meta["scaler"] else None
-        model = _MODEL_CLASSES[meta["learner"]].load(f"{path}/model")
-        return cls(LearnerSpec(meta["learner"], meta["params"]), model, meta["features"], scaler)
-
-
-def fit_learner(spec: LearnerSpec, train: DataFrame, features: list[str] = DIFF_FEATURES,
-                label: str = "label") -> FittedLearner | BoostedTrees:
+
+    def transform(self, df: DataFrame, prob: str = "p") -> DataFrame:
+        """Add P(t1 wins) as `prob`."""
+        scored = self.model.transform(df.withColumn(FEATURES_COL, _vector(self.features)))
+        return scored.select(*df.columns, vector_to_array(F.col(_PROB))[1].alias(prob))
+
+
+Learner = LogisticModel | Forest | BoostedTrees
+
+
+def _fit_forest(spec: LearnerSpec, train: DataFrame, features: list[str], label: str) -> Forest:
+    p = spec.params
+    data = train.select(_vector(features), F.col(label).cast("double").alias(LABEL_COL))
+    return Forest(RandomForestClassifier(
+        numTrees=p["num_trees"], maxDepth=p["max_depth"], minInstancesPerNode=p["min_rows_per_leaf"],
+        featureSubsetStrategy=str(p["features_per_split"]), bootstrap=True, seed=p["seed"],
+        featuresCol=FEATURES_COL, labelCol=LABEL_COL,
+    ).fit(data), features)
+
+
+def fit_learner(spec: LearnerSpec, train: DataFrame, features: list[str] = DIFF_FEATURES, label: str = "label") -> Learner:
     """Fit one base learner on every row of `train` (rows must have all features)."""
-    if spec.name == "boosting":
-        return fit_boosted(train, [F.lit(True)], spec.params, features, label)[0]
-    scaler = None
-    if spec.name == "logistic":
-        n, scaler = scaler_stats(train, features)
-    else:
-        n = 0
-    data = train.select(feature_vector(features, scaler).alias(FEATURES_COL),
-                        F.col(label).cast("double").alias(LABEL_COL))
-    if spec.name == "logistic" and n == 0:
-        raise ValueError("cannot fit a logistic learner on an empty table")
-    model = _estimator(spec, n).fit(data)
-    return FittedLearner(spec, model, features, scaler)
+    return fit_subsets([spec], train, {"all": F.lit(True)}, features, label)["all", spec.name]
 
 
 def fit_subsets(specs, train: DataFrame, subsets: dict, features: list[str] = DIFF_FEATURES, label: str = "label",
                 parallelism: int = DEFAULT_PARALLELISM) -> dict:
     """(subset name, learner name) -> learner fitted on the rows of `train` that meet the subset's condition.
 
-    Half of the cores at most serve the other learners' fits, so that the many short jobs of the
-    boosted trees don't queue behind them.
+    Half of the cores at most serve the forests' fits, so that the many short jobs of the boosted trees
+    don't queue behind them.
     """
 
     def one(task):
         spec, names = task
+        conditions = [subsets[name] for name in names]
         if spec.name == "boosting":
-            fitted = fit_boosted(train, [subsets[name] for name in names], spec.params, features, label)
+            fitted = fit_boosted(train, conditions, spec.params, features, label)
+        elif spec.name == "logistic":
+            fitted = fit_logistic(train, conditions, spec.params["C"], features, label)
+        elif spec.name == "forest":
+            fitted = [_fit_forest(spec, train.where(rows), features, label) for rows in conditions]
         else:
-            fitted = [fit_learner(spec, train.where(subsets[name]), features, label) for name in names]
+            raise ValueError(f"unknown learner {spec.name!r}")
         return {(name, spec.name): learner for name, learner in zip(names, fitted, strict=True)}
 
     names = list(subsets)
-    tasks = [(spec, part) for spec in specs for part in ([names] if spec.name == "boosting" else [[n] for n in names]) if part]
+    tasks = [(spec, part) for spec in specs for part in ([[n] for n in names] if spec.name == "forest" else [names]) if part]
     cores = train.sparkSession.sparkContext.defaultParallelism
-    fitted = parallel_map(one, slowest_first(tasks, lambda t: t[0]), min(parallelism, 1 + max(1, cores // 2)))
+    fitted = parallel_map(one, slowest_first(tasks, lambda t: t[0]), min(parallelism, 2 + max(1, cores // 2)))
     return {key: learner for part in fitted for key, learner in part.items()}
 
 
+def plain_model(learner: Learner) -> Linear | Trees:
+    """The learner as arrays; its score is the margin, for forests the probability."""
+    if isinstance(learner, LogisticModel):
+        return Linear(*learner.on_plain_values())
+    if isinstance(learner, BoostedTrees):
+        return complete_trees(learner.start, *learner.trees)
+    spark = active_session()
+    path = work_dir(spark, "forest")
+    learner.model.write().save(path)
+    return forest_trees(spark.read.parquet(f"{path}/data"))
+
+
 # --- isotonic calibration ----------------------------------------------------------------------
 
 class CalibratedLearner:
-    """k (learner, isotonic map) pairs; predicts the mean of the k calibrated outputs.
+    """k fitted learners, each with an isotonic map of its score; predicts the mean of the k calibrated outputs.
 
     Each isotonic map is non-decreasing in its learner's score, pools tied
     scores, interpolates linearly between fitted points and clamps at both
     ends.
     """
 
-    def __init__(self, name: str, members: list[tuple[FittedLearner, IsotonicRegressionModel]]):
+    def __init__(self, name: str, features: list[str], learners: list[Learner], members: list[Calibrated]):
         self.name = name
+        self.features = features
+        self.learners = learners
         self.members = members
-        for j, (_, iso) in enumerate(members):
-            iso.setFeaturesCol("_score").setPredictionCol(f"_cal{j}")
 
     def transform(self, df: DataFrame, prob: str = "p") -> DataFrame:
-        out = df
-        for j, (learner, iso) in enumerate(self.members):
-            out = iso.transform(learner.transform(out, prob=None, score="_score")).drop("_score")
-        cal = [F.col(f"_cal{j}") for j in range(len(self.members))]
-        mean = sum(cal[1:], cal[0]) / F.lit(float(len(cal)))
-        return out.select(*df.columns, mean.alias(prob))
-
-    def save(self, path: str) -> None:
-        for j, (learner, iso) in enumerate(self.members):
-            learner.save(f"{path}/fold{j}/learner")
-            iso.write().overwrite().save(f"{path}/fold{j}/isotonic")
-        write_json(active_session(), {"name": self.name, "k": len(self.members)}, f"{path}/meta")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "CalibratedLearner":
-        meta = read_json(spark, f"{path}/meta")
-        members = [
-            (FittedLearner.load(spark, f"{path}/fold{j}/learner"),
-             IsotonicRegressionModel.load(f"{path}/fold{j}/isotonic"))
-            for j in range(meta["k"])
-        ]
-        return cls(meta["name"], members)
+        members = self.members
+        return with_score(df, self.features, lambda x: mean_probability(members, x), prob)
 
 
 def calibrate_all(names: list[str], folded: DataFrame, fitted: dict, k: int = 5, label: str = "label",
@@ -292,13 +219,16 @@ def calibrate_all(names: list[str], folded: DataFrame, fitted: dict, k: int = 5,
     """
 
     def calibrated(key):
-        held = fitted[key].transform(folded.where(F.col(fold) == key[0]), prob=None, score="_score")
-        return fitted[key], IsotonicRegression(featuresCol="_score", labelCol=LABEL_COL, isotonic=True).fit(
+        model = plain_model(fitted[key])
+        held = with_score(folded.where(F.col(fold) == key[0]), fitted[key].features, model.score, "_score")
+        isotonic = IsotonicRegression(featuresCol="_score", labelCol=LABEL_COL, isotonic=True).fit(
             held.select("_score", F.col(label).cast("double").alias(LABEL_COL)))
+        return Calibrated(model, isotonic.boundaries.toArray(), isotonic.predictions.toArray())
 
     keys = [(j, name) for name in names for j in range(k)]
     members = dict(zip(keys, parallel_map(calibrated, keys, parallelism), strict=True))
-    return [CalibratedLearner(name, [members[(j, name)] for j in range(k)]) for name in names]
+    return [CalibratedLearner(name, fitted[0, name].features, [fitted[j, name] for j in range(k)], [members[j, name] for j in range(k)])
+            for name in names]
 
 
 def other_folds(k: int, fold: str = "fold") -> dict[int, Column]:

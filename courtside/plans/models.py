@@ -89,7 +89,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     calibrated = _calibrated_logistic(training_rows(Tables(spark, data_dir)))
     rows = [
         (j, term, coef)
-        for j, (learner, _) in enumerate(calibrated.members)
+        for j, learner in enumerate(calibrated.learners)
         for term, coef in learner.coefficients()
         if term != "intercept"
     ]

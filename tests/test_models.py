@@ -4,10 +4,13 @@ The matchup rows are made up for the tests: 28 random differentials and a
 label drawn from a known logistic model, spread over ten seasons.
 """
 
+import json
 import os
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from courtside.operators import ensemble as en
@@ -15,6 +18,8 @@ from courtside.operators import evaluation as ev
 from courtside.operators import learners as ln
 from courtside.operators import validation as va
 from courtside.operators.boosting import fit_boosted
+from courtside.operators.logistic import fit_logistic
+from courtside.operators.scorer import model_from_dict, with_score
 from courtside.schemas import DIFF_FEATURES, GAME_KEY
 
 N_ROWS = 400
@@ -72,6 +77,40 @@ def test_logistic_matches_newton_solution(table):
     assert np.allclose(got, want, atol=1e-5), np.abs(got - want).max()
 
 
+def test_regressions_fitted_together_match_mllib_and_fits_of_one_subset(table):
+    _, _, _, df = table
+    early, few = F.col("season") < 2015, F.col("t1") < 1060
+    C = ln.LOGISTIC.params["C"]
+    together = fit_logistic(df, [early, few], C, DIFF_FEATURES)
+    for rows, fitted in zip([early, few], together, strict=True):
+        got = np.array([c for _, c in fitted.coefficients()])
+        alone = fit_logistic(df.where(rows).repartition(3), [F.lit(True)], C, DIFF_FEATURES)[0]
+        assert np.allclose(got, [c for _, c in alone.coefficients()], atol=1e-9)
+        _, stats = ln.scaler_stats(df.where(rows))
+        data = df.where(rows).select(array_to_vector(F.array(*ln.standardized(stats))).alias("x"), F.col("label").cast("double").alias("y"))
+        mllib = LogisticRegression(featuresCol="x", labelCol="y", regParam=1 / (C * data.count()), standardization=False, tol=1e-12, maxIter=500).fit(data)
+        assert np.allclose(got, [*mllib.coefficients, mllib.intercept], atol=1e-5)
+
+
+def test_a_regression_on_one_label_predicts_it(table):
+    _, _, _, df = table
+    fitted = fit_logistic(df, [F.col("label") == 1], 1.0, DIFF_FEATURES)[0]
+    assert not fitted.weights.any() and fitted.intercept > 3
+
+
+def test_trees_as_bit_masks_score_like_the_learners(table):
+    _, _, _, df = table
+    for spec in (SMALL_FOREST, SMALL_BOOSTING):
+        learner = ln.fit_learner(spec, df)
+        model = ln.plain_model(learner)
+        scored = with_score(learner.transform(df, prob="p"), DIFF_FEATURES, model.score, "s").select("p", "s").toPandas()
+        expected = scored["s"] if spec is SMALL_FOREST else 1 / (1 + np.exp(-scored["s"]))
+        assert np.allclose(scored["p"], expected, atol=1e-12)
+        again = model_from_dict(json.loads(json.dumps(model.to_dict())))
+        x = np.random.default_rng(1).normal(size=(300, len(DIFF_FEATURES))) * 10
+        assert (again.score(x) == model.score(x)).all()
+
+
 def test_scaler_uses_population_deviation_and_unit_for_constants(spark):
     df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0)], "a double, b double")
     n, stats = ln.scaler_stats(df, ["a", "b"])
@@ -109,12 +148,10 @@ def test_isotonic_calibration_is_monotone_in_each_fold_score(table):
     folded = ev.stratified_folds(df, GAME_KEY, k=5, seed=None)
     calibrated = ln.calibrate(ln.LOGISTIC, folded, k=5)
     assert len(calibrated.members) == 5
-    for learner, iso in calibrated.members:
-        pts = learner.transform(df, prob=None, score="_score")
-        out = iso.transform(pts).select("_score", iso.getPredictionCol()).toPandas().sort_values("_score")
-        vals = out.iloc[:, 1].to_numpy()
-        assert (np.diff(vals) >= -1e-12).all()
-        assert ((vals >= 0) & (vals <= 1)).all()
+    for member in calibrated.members:
+        assert (np.diff(member.scores) > 0).all()
+        assert (np.diff(member.probabilities) >= -1e-12).all()
+        assert ((member.probabilities >= 0) & (member.probabilities <= 1)).all()
 
 
 def test_walk_forward_never_trains_on_its_own_or_later_season(table):
@@ -154,6 +191,8 @@ def test_oof_scores_and_stacked_ensemble_round_trip(spark, table, tmp_path_facto
     after = reloaded.transform(df, prob="p").select(*GAME_KEY, "p").orderBy(*GAME_KEY).collect()
     assert before == after
     assert all(0.0 <= r["p"] <= 1.0 for r in after)
+    favoured = reloaded.transform(df, prob="p").where("p > 0.6")
+    assert favoured.join(df.select(*GAME_KEY), GAME_KEY).count() == sum(r["p"] > 0.6 for r in after)
 
 
 def test_score_matchups_defaults_incomplete_rows(spark, table):
