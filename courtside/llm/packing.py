@@ -11,8 +11,7 @@ import base64
 import json
 import os
 import zlib
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +43,25 @@ def load_encoding(ranks_file: str):
                              special_tokens={token["content"]: token["id"] for token in added})
 
 
+def text_encoder(ranks_file: str) -> Callable[[str], list[int]]:
+    """A function from a text to its token ids.
+
+    Runs of blanks so long that the rank file's encoder gives up on them are left to `tokenizers`, which
+    gives the same ids but is slower.
+    """
+    from tokenizers import Tokenizer
+
+    encoding, description = load_encoding(ranks_file), os.path.splitext(ranks_file)[0] + ".json"
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:
+            return Tokenizer.from_file(description).encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, text: str = "text",
                  doc_id: str = "doc_id", keep_ids: bool = False) -> DataFrame:
     """doc_id, piece, start, length and ids_crc32 of every piece; with `keep_ids` also `ids`.
@@ -57,7 +75,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, text: s
     fields = "doc_id long, piece int, start long, length long, ids_crc32 long" + (", ids binary" if keep_ids else "")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(load_encoding(ranks_file).encode, allowed_special="all")
+        encode = text_encoder(ranks_file)
         for batch in batches:
             rows = []
             for key, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):

@@ -26,6 +26,10 @@ LENGTH, GRAM = 50, 16
 CHUNK = 200_000
 _STEPS = [np.uint64(s) for s in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
+#: The parts of a run are weighted by powers of this number, so that their order counts; and its inverse modulo 2**64.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
+
 
 def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
     """(name, content hash, first window, windows) of each run of windows in `text` with the same name."""
@@ -41,8 +45,9 @@ def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
         covered += shift
     starts = np.flatnonzero(np.diff(names, prepend=~names[:1]))
     counts = np.diff(starts, append=len(names))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams, dtype=np.uint64)])
-    content = mix(sums[starts + counts - 1 + wanted] - sums[starts] + mix(grams[starts] + counts.astype(np.uint64)))
+    power, inverse = (np.multiply.accumulate(np.full(len(grams), base, np.uint64)) for base in (_BASE, _INVERSE))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * power, dtype=np.uint64)])
+    content = mix((sums[starts + counts - 1 + wanted] - sums[starts]) * inverse[starts] + counts.astype(np.uint64))
     return names[starts].view(np.int64), content.view(np.int64), starts, counts
 
 

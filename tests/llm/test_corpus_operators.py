@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from courtside.llm import (
     decontaminate, licenses, line_dedup, main_text, neighbours, ngram_join, packing, suffix_dedup, toxicity, warc_audit,
@@ -83,6 +84,21 @@ def test_repeated_substrings_stay_in_the_smallest_id_only(rows, docs, no_docs):
     assert suffix_dedup.drop_repeated_substrings(no_docs).count() == 0
 
 
+def test_swapped_table_cells_are_no_copy(spark):
+    rng = random.Random(4)
+    cell = lambda: "".join(rng.choices("abcdefgh", k=17))
+    pairs = [(cell(), cell()) for _ in range(300)]
+    line = "=" * 16
+    texts = [f"{line}{a}{line}{b}{line}" for pair in pairs for a, b in (pair, pair[::-1])]
+    found = suffix_dedup.drop_repeated_substrings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    windows = [{t[p:p + 50] for p in range(len(t) - 49)} for t in texts]
+    earlier, repeated = set(), 0
+    for own in windows:
+        repeated += bool(own & earlier)
+        earlier |= own
+    assert found.filter("n_removed > 0").count() == repeated == 0
+
+
 def test_a_passage_in_many_documents_is_never_gathered_in_python(spark, monkeypatch):
     passage = "made up for this test: a passage that stands in every third document of the table"
     texts = [f"{i} {passage if i % 3 == 0 else i * 7} {i}" for i in range(300)]
@@ -157,8 +173,6 @@ def test_licence_notices_are_placed(docs, no_docs):
 
 
 def test_pieces_rebuild_their_documents_and_sequences_have_no_gaps(rows, docs, no_docs):
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = packing.pack(packing.token_pieces(docs, packing.default_ranks(), keep_ids=True)).collect()
     ids = lambda p: np.frombuffer(p.ids, "<u4").tolist()
@@ -175,9 +189,15 @@ def test_pieces_rebuild_their_documents_and_sequences_have_no_gaps(rows, docs, n
     assert packing.pack(packing.token_pieces(no_docs, packing.default_ranks())).count() == 0
 
 
-def test_added_tokens_are_found_in_plain_text(spark):
-    from tokenizers import Tokenizer
+def test_long_runs_of_blanks_are_encoded(spark):
+    text = "a" + " " * 2_000_000 + "b <|endoftext|>" + "\n" * 1_500_000
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = packing.token_pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), packing.default_ranks(), keep_ids=True)
+    ids = np.frombuffer(b"".join(r.ids for r in found.orderBy("piece").collect()), "<u4")
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END]
 
+
+def test_added_tokens_are_found_in_plain_text(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = ["a <|endoftext|> b", "one  <|endoftext|><|endoftext|>\n two", "<|endoftext|>", "<|endoftext |>"]  # made up for this test
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
