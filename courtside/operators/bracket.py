@@ -244,6 +244,17 @@ def bracket_accuracy(games: DataFrame) -> DataFrame:
     return agg.select("season", "correct", "total", pct.alias("pct"))
 
 
+def graded_bracket(games: DataFrame, field: DataFrame) -> DataFrame:
+    """Every game of `advance_bracket` as a reader sees it: both teams with name and seed, the pick and whether it was right.
+
+    `correct` is null for games that were not graded; see `bracket_accuracy` for what grading means.
+    """
+    side = lambda t: field.select("season", F.col("team_id").alias(t), F.col("name").alias(f"{t}_name"), F.col("seed_num").alias(f"{t}_seed"))
+    named = games.join(side("t1"), ["season", "t1"]).join(side("t2"), ["season", "t2"])
+    return named.select("season", "round", "region", "slot", "t1", "t1_name", "t1_seed", "t2", "t2_name", "t2_seed",
+                        _winner().alias("pick"), "prob", (F.col("predicted_winner") == F.col("actual_winner")).alias("correct"))
+
+
 def bracket_champions(games: DataFrame, field: DataFrame) -> DataFrame:
     """Predicted and actual champion per season with a field, and whether they agree.
 

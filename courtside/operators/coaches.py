@@ -54,6 +54,23 @@ def coach_experience(coaches: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
+def coach_career_table(coaches: DataFrame, seeds: DataFrame) -> DataFrame:
+    """coach_name, season, team_ids, stint_days, in_tourney, coach_exp_years and coach_tourney_apps per coach and season.
+
+    `stint_days` adds up all stints of the season, `in_tourney` says whether any of the teams was seeded.
+    Experience counts the coach's earlier seasons and, of those, the ones with a seeded team, as
+    `coach_experience` does for head coaches. Names are compared exactly.
+    """
+    seeded = seeds.select("season", "team_id", F.lit(True).alias("_seeded")).distinct()
+    seasons = coaches.join(seeded, ["season", "team_id"], "left").groupBy("coach_name", "season").agg(
+        F.array_sort(F.collect_set("team_id")).alias("team_ids"),
+        F.sum(F.col("last_day_num") - F.col("first_day_num") + 1).cast("bigint").alias("stint_days"),
+        F.coalesce(F.bool_or("_seeded"), F.lit(False)).alias("in_tourney"))
+    earlier = Window.partitionBy("coach_name").orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+    return seasons.withColumns({
+        "coach_exp_years": F.count(F.lit(1)).over(earlier), "coach_tourney_apps": F.count_if("in_tourney").over(earlier)})
+
+
 # DuckDB SQL over the raw tables, used by the tests.
 
 HEAD_COACHES_SQL = """
@@ -77,3 +94,13 @@ SELECT h.season, h.team_id,
          AS coach_tourney_apps
 FROM h
 """
+
+COACH_CAREER_TABLE_SQL = """
+WITH t AS (
+    SELECT coach_name, season, list_sort(list(DISTINCT team_id)) AS team_ids, sum(last_day_num - first_day_num + 1)::BIGINT AS stint_days,
+           bool_or((season, team_id) IN (SELECT (season, team_id) FROM tourney_seeds)) AS in_tourney
+    FROM team_coaches GROUP BY coach_name, season
+)
+SELECT a.*, count(b.season)::BIGINT AS coach_exp_years, count(CASE WHEN b.in_tourney THEN 1 END)::BIGINT AS coach_tourney_apps
+FROM t a LEFT JOIN t b ON b.coach_name = a.coach_name AND b.season < a.season GROUP BY ALL
+"""

@@ -126,9 +126,9 @@ def closest_matchups(scored: DataFrame, n: int = 20, max_gap: float = 4) -> Data
     near = scored.select("id", "season", "pred", "diff_seed_num").distinct().where(
         F.abs(F.col("diff_seed_num")) <= max_gap
     )
-    latest = near.select(F.max("season")).scalar()
-    top = near.where(F.col("season") == latest).orderBy(F.abs(F.col("pred") - 0.5), "id").limit(n)
-    # The window sees only the n rows kept by the limit.
+    latest_first = near.orderBy(F.desc("season"), F.abs(F.col("pred") - 0.5), "id").limit(n)
+    # The windows see only the n rows kept by the limit.
+    top = latest_first.withColumn("_latest", F.max("season").over(Window.partitionBy())).where("season = _latest")
     pos = F.row_number().over(Window.orderBy("pred", "id"))
     return top.select(
         pos.cast("int").alias("position"), "id", "season", "pred", (F.col("pred") - 0.5).alias("edge")

@@ -7,27 +7,34 @@ and returns the result DataFrame lazily.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside.operators import coaches as co
 from courtside.operators import games as ga
 from courtside.operators import matchups as mu
 from courtside.operators import profile as pr
+from courtside.operators import ratings as ra
 from courtside.operators import schedule as sc
 from courtside.operators import seeds as se
 from courtside.session import materialize
 from courtside.sources.tables import Tables
 
 
-def profile_of(t: Tables, profile_seeds: DataFrame | None = None) -> DataFrame:
+def profile_of(t: Tables, profile_seeds: DataFrame | None = None, seasons: list[int] | None = None) -> DataFrame:
     """The team profile, computed once and stored under the work folder.
 
     The season stats are stored first (four parts of the profile read
     them), then the profile itself: every matchup table joins it twice (once
     per side), and Spark cannot share the two copies of so wide a plan.
+
+    With `seasons`, only these are profiled, and games and rankings of others are not read; coaches keep
+    their full history.
     """
-    stats = materialize(ga.team_season_stats(t.detailed_results), "season-stats")
+    of = lambda table: table if seasons is None else table.where(F.col("season").isin(seasons))
+    detailed = of(t.detailed_results)
+    stats = materialize(ga.team_season_stats(detailed), "season-stats")
     profile = pr.team_profile(
-        t.detailed_results, t.compact_results, t.tourney_seeds, t.system_rankings, t.team_coaches,
+        detailed, of(t.compact_results), t.tourney_seeds, of(t.system_rankings), t.team_coaches,
         profile_seeds=profile_seeds, stats=stats,
     )
     return materialize(profile, "profile")
@@ -73,7 +80,7 @@ def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     views = ga.box_score_views(Tables(spark, data_dir).detailed_results)
-    stats = ga.team_season_stats_from_views(views)
+    stats = materialize(ga.team_season_stats_from_views(views), "season-stats")
     return sc.adjusted_efficiency(views, stats, ga.league_averages(stats))
 
 
@@ -86,6 +93,16 @@ def coach_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.coach_experience(t.team_coaches, t.tourney_seeds)
 
 
+def coach_career_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return co.coach_career_table(t.team_coaches, t.tourney_seeds)
+
+
+def rating_system_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ra.rating_system_backtest(t.system_rankings, t.compact_results, t.tourney_results)
+
+
 def team_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_of(Tables(spark, data_dir))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from courtside.operators import ensemble as en
 from courtside.operators import learners as ln
 from courtside.operators import matchups as mu
 from courtside.operators import seeds as se
+from courtside.operators.game_log import reconcile_games
+from courtside.operators.odds import tournament_odds
 from courtside.plans import brackets as bp
 from courtside.plans.features import profile_of
 from courtside.schemas import DIFF_FEATURES, GAME_KEY
@@ -41,6 +45,8 @@ SCORING_SCHEMA = T.StructType(
 )
 PREDICTION_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("pred", T.DoubleType())])
 
+REPORT_SCHEMA = "season int, n_requests bigint, n_modelled bigint, n_default bigint, seed_field array<struct<seed: string, team_id: bigint>>"
+
 # Season scored by `forecast_season` when none is given.
 FORECAST_SEASON = 2027
 
@@ -103,17 +109,18 @@ def fit_and_save(train: DataFrame, model_path: str, learners=ln.LEARNERS) -> Non
     en.fit_ensemble(complete, learners)[0].save(model_path)
 
 
-def season_scoring(t: Tables, season: int) -> DataFrame:
-    """Scoring rows of one season's requests with resolved seeds and neutral fills.
+def season_scoring(t: Tables, *seasons: int) -> DataFrame:
+    """Scoring rows of these seasons' requests with resolved seeds and neutral fills.
 
     Seeds are official when the season has any and inferred from the
     rankings otherwise, so unseeded teams still get a profile and are
     modelled. The requests are filtered on their id prefix, which Spark
     pushes into the scan.
     """
-    seeds = se.resolve_seeds(t.tourney_seeds, t.system_rankings).where(F.col("season") == season)
-    profile = profile_of(t, profile_seeds=seeds).where(F.col("season") == season)
-    requests = t.matchup_requests.where(F.col("id").startswith(f"{season}_"))
+    of = F.col("season").isin(*seasons)
+    seeds = se.resolve_seeds(t.tourney_seeds.where(of), t.system_rankings.where(of))
+    profile = profile_of(t, seeds, list(seasons)).where(of)
+    requests = t.matchup_requests.where(reduce(or_, [F.col("id").startswith(f"{season}_") for season in seasons]))
     return mu.impute_neutral(mu.scoring_matchups(requests, profile))
 
 
@@ -126,6 +133,44 @@ def forecast_season(spark: SparkSession, data_dir: str, model_path: str, out_dir
     return read_written(spark, f"{out_dir}/forecast", PREDICTION_SCHEMA, sink)
 
 
+def season_forecast_report(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """season, n_requests, n_modelled, n_default and seed_field for every requested season without official seeds.
+
+    Says what `forecast_season` does for the season: how many requests it models, how many lack a team's
+    profile or a measure and get 0.5, and the seeds it infers, best team first.
+    """
+    t = Tables(spark, data_dir, fmt)
+    requested = mu.parse_matchup_ids(t.matchup_requests).select("season").distinct()
+    seasons = [r["season"] for r in requested.join(t.tourney_seeds, "season", "left_anti").where("season is not null").collect()]
+    if not seasons:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    counts = season_scoring(t, *seasons).groupBy("season").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_if(mu.has_all_features()).alias("n_modelled"))
+    inferred = se.infer_seeds(t.system_rankings.where(F.col("season").isin(seasons)))
+    placed = F.array_sort(F.collect_list(F.struct("seed_num", "seed_region", "seed", "team_id")))
+    fields = inferred.groupBy("season").agg(F.transform(placed, lambda s: F.struct(s["seed"].alias("seed"), s["team_id"].alias("team_id"))).alias("seed_field"))
+    return counts.join(fields, "season", "left").select(
+        "season", "n_requests", "n_modelled", (F.col("n_requests") - F.col("n_modelled")).alias("n_default"),
+        F.coalesce("seed_field", F.array().cast("array<struct<seed: string, team_id: bigint>>")).alias("seed_field"))
+
+
+def clean_game_log(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Reconcile both regular-season feeds into `games`; rows of contradictory games go to `unsound_compact` and `unsound_detailed`."""
+    t = Tables(spark, data_dir, fmt)
+    log = reconcile_games(t.compact_results, t.detailed_results)
+    for name, table in vars(log).items():
+        write_table(table, f"{out_dir}/{name}", "parquet")
+    return spark.read.parquet(f"{out_dir}/games")
+
+
+def model_odds(spark: SparkSession, data_dir: str, model_path: str, fmt: str = "parquet") -> DataFrame:
+    """Every season's tournament odds from a saved ensemble's pair probabilities."""
+    t = Tables(spark, data_dir, fmt)
+    field = br.bracket_field(t.tourney_seeds, t.teams)
+    preds = field_pair_predictions(en.StackedEnsembleModel.load(spark, model_path), profile_of(t), field)
+    return tournament_odds(field, br.pair_probabilities(field, preds))
+
+
 def field_pair_predictions(model, profile: DataFrame, field: DataFrame) -> DataFrame:
     """(season, lo, hi, prob): the ensemble's P(lo beats hi) for every pair of a season's bracket field.
 
