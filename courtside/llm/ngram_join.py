@@ -23,9 +23,10 @@ from courtside.session import materialize
 
 #: Sets below this size propose pairs by their first shingles, larger ones by whole fragments.
 SMALL = 64
-#: Narrow fragments compared, at most, for each set. A pair at the threshold agrees in a third of
-#: them or more, so that all 40 differ for fewer than one such pair in a million.
-COMPARED = 40
+#: Narrow fragments compared, at most, for each set, and how many of them a set must share with others.
+#: A pair at the threshold agrees in a third of them or more, so that it agrees in fewer than two for
+#: about two such pairs in a million, and four in 100,000 among sets of fewer than 128 shingles.
+COMPARED, AGREEING = 40, 2
 #: Fragments in which overlaps are counted separately.
 FRAGMENTS = 8
 
@@ -100,11 +101,13 @@ def _leader_pairs(sets: DataFrame) -> DataFrame:
     The most typical set is the one whose signatures are the most common. In a crowd of near copies
     this is a text with few changes, which most of the others resemble.
     """
-    signed = sets.select("node", F.explode("signatures").alias("signature"))
+    signed = sets.select("node", (F.col("n") < SMALL).alias("small"), F.explode("signatures").alias("signature"))
     several = signed.groupBy("signature").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
     met = materialize(signed.join(several, "signature"), "met-sets")
-    weights = met.groupBy("node").agg(F.sum("sets").alias("weight"))
-    leaders = met.join(weights, "node").groupBy("signature").agg(F.max(F.struct("weight", "node"))["node"].alias("x"))
+    weights = met.groupBy("node").agg(F.sum("sets").alias("weight"), F.count(F.lit(1)).alias("shared"), F.max("small").alias("small"))
+    # one fragment alone is shared by chance, a quoted passage for example
+    met = met.select("node", "signature").join(weights.filter(f"small or shared >= {AGREEING}"), "node")
+    leaders = met.groupBy("signature").agg(F.max(F.struct("weight", "node"))["node"].alias("x"))
     return met.join(leaders, "signature").filter("node != x").select("x", F.col("node").alias("y")).distinct()
 
 
@@ -117,26 +120,25 @@ def _sides(members: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
 
 def _possible(more: Column, percent: int) -> Column:
     """Whether x and y, in different groups, can be similar with `more` common shingles that their leader lacks."""
-    most = F.least("common_x", "common_y") + more
+    most = F.least(F.least("common_x", "common_y") + more, "n_x", "n_y")
     return F.expr("root_x != root_y") & _enough(most, F.col("n_x"), F.col("n_y"), percent)
 
 
 def _sharing_pairs(extra: DataFrame, percent: int) -> DataFrame:
     """Pairs, repeated, that share a shingle which their leader lacks and could be similar.
 
-    A set that needs k such shingles in common with any partner meets it in all but k - 1 of them,
-    so only its rarest ones are looked up.
+    Two sets that need k such shingles in common have one of them among all but the last k - 1 of each,
+    in an order that both follow. So only the rarest ones meet.
     """
     several = extra.groupBy("leader", "shingle").agg(
         F.count(F.lit(1)).alias("sets"), F.max("outside").alias("open"), F.min("root").alias("r1"), F.max("root").alias("r2"),
     ).filter("open and r1 != r2").select("leader", "shingle", "sets")
     each = Window.partitionBy("leader", "node")
-    needed = F.ceil(percent * (F.col("n") + F.col("least")) / (100 + percent)) - F.col("common")
+    needed = F.ceil(percent * F.col("n") / 100) - F.col("common")  # any partner shares that part of a set at least
     useful = materialize(extra.join(several, ["leader", "shingle"]).withColumns({
         "others": F.count(F.lit(1)).over(each), "place": F.row_number().over(each.orderBy("sets", "shingle")), "needed": needed,
-    }).filter("others >= needed"), "shared-extras")
-    x, _ = _sides(useful.filter("place <= others - greatest(needed, 1) + 1"), "leader", "shingle")
-    _, y = _sides(useful, "leader", "shingle")
+    }).filter("others >= needed and place <= others - greatest(needed, 1) + 1"), "shared-extras")
+    x, y = _sides(useful, "leader", "shingle")
     return x.join(y, ["leader", "shingle"]).filter(_possible(F.least("others_x", "others_y"), percent))
 
 
@@ -145,29 +147,31 @@ def _remaining_pairs(compared: DataFrame, roots: DataFrame, fragments: DataFrame
 
     One of the two is then outside the leader's group. Their overlap is at most the smaller of their
     overlaps with the leader, plus the shingles that they share and the leader lacks. So pairs come from
-    such shared shingles, and from sets so close to the leader that they need none. Shingles found in
-    one set only can't overlap: a set with `c` other shingles has no partner larger than c (1 + t) / t - n.
+    such shared shingles, and from sets so close to the leader that they need none. A set has partners
+    only if enough of its shingles stand in other sets of open groups too.
     """
-    each = fragments.select("node", F.explode("shingles").alias("shingle"))
-    alone = (each.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.min("node").alias("node"))
+    state = materialize(
+        compared.select(F.col("x").alias("leader"), F.col("y").alias("node"), F.col("n_y").alias("n"), "common")
+        .join(roots, "node", "left").join(roots.select(F.col("node").alias("leader"), F.col("root").alias("leader_root")), "leader", "left")
+        .select("leader", "node", "n", "common", F.coalesce("root", "node").alias("root"),
+                (F.coalesce("root", "node") != F.coalesce("leader_root", "leader")).alias("outside")), "met-leaders")
+    # an open group has a set outside the leader's group, and another one to pair it with
+    several = state.groupBy("leader").agg(F.max("outside").alias("mixed"), F.min("root").alias("r1"), F.max("root").alias("r2"))
+    state = state.join(several.filter("mixed and r1 != r2").select("leader"), "leader", "left_semi")
+    open_fragments = fragments.join(state.select("node").distinct(), "node", "left_semi")
+    alone = (open_fragments.select("node", F.explode("shingles").alias("shingle"))
+             .groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.min("node").alias("node"))
              .filter("sets = 1").groupBy("node").agg(F.count(F.lit(1)).alias("alone")))
-    shared = F.col("n") - F.coalesce("alone", F.lit(0))
-    state = (compared.select(F.col("x").alias("leader"), F.col("y").alias("node"), F.col("n_y").alias("n"), "common")
-             .join(alone, "node", "left").join(roots, "node", "left")
-             .join(roots.select(F.col("node").alias("leader"), F.col("root").alias("leader_root")), "leader", "left")
-             .select("leader", "node", "n", "common", F.coalesce("root", "node").alias("root"),
-                     F.floor(shared * (100 + percent) / percent - F.col("n")).alias("reach"),
-                     (F.coalesce("root", "node") != F.coalesce("leader_root", "leader")).alias("outside")))
-    least = state.groupBy("leader").agg(F.min("n").alias("least"), F.max("outside").alias("mixed")).filter("mixed")
-    able = materialize(state.join(least.drop("mixed"), "leader").filter("reach >= least").drop("reach"), "open-sets")
+    able = materialize(state.join(alone, "node", "left").filter(100 * (F.col("n") - F.coalesce("alone", F.lit(0))) >= percent * F.col("n"))
+                       .drop("alone"), "open-sets")
     able = able.join(able.filter("outside").select("leader").distinct(), "leader", "left_semi")
 
     of_leader = fragments.select(F.col("node").alias("leader"), "fragment", F.col("shingles").alias("known"))
     new = F.array_except("shingles", F.coalesce("known", F.array().cast("array<bigint>")))
     extra = materialize(able.join(fragments, "node").join(of_leader, ["leader", "fragment"], "left").select(
-        "leader", "node", "n", "common", "root", "outside", "least", F.explode(new).alias("shingle")), "extra-shingles")
+        "leader", "node", "n", "common", "root", "outside", F.explode(new).alias("shingle")), "extra-shingles")
 
-    a, b = _sides(able.filter(_enough(F.col("common"), F.col("n"), F.col("least"), percent)), "leader")
+    a, b = _sides(able.filter(100 * F.col("common") >= percent * F.col("n")), "leader")
     close = a.join(b, "leader").filter(_possible(F.lit(0), percent))
     sharing = _sharing_pairs(extra, percent)
     found = sharing.select("node_x", "node_y").union(close.select("node_x", "node_y"))
