@@ -139,3 +139,11 @@ def test_model_brackets_use_the_ensemble_for_every_field_pair(spark, odd_dir, sc
     assert summary.count() == field.select("season").distinct().count()
     docs = spark.read.json(os.path.join(scratch_dir, "b"))
     assert docs.count() == summary.count()
+
+
+def test_model_odds_add_up_in_every_round(spark, odd_dir, model_run):
+    _, out, _ = model_run
+    totals = jobs.model_odds(spark, odd_dir, os.path.join(out, "model")).groupBy("season", "round").agg(
+        F.sum("reach_prob").alias("reach"), F.sum("win_prob").alias("win")).collect()
+    assert totals and all(abs(r["reach"] - 2 * r["win"]) < 1e-9 or r["round"] > 1 for r in totals)
+    assert all(abs(r["win"] - round(r["win"])) < 1e-9 for r in totals)
