@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
-from courtside.llm.rows import keyed_texts
+from courtside.llm.rows import broadcast_if_small, keyed_texts
 from courtside.llm.shingles import mix, shingle_sets
 from courtside.session import materialize
 
@@ -194,7 +194,8 @@ def group_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", p
 
     pairs = materialize(_leader_pairs(sets), "leader-pairs")
     met = pairs.select(F.col("x").alias("node")).union(pairs.select("y")).distinct()
-    texts = met.join(sets.select("node", "key"), "node").join(rows.select("key", "text").dropDuplicates(["key"]), "key")
+    wanted = materialize(met.join(sets.select("node", "key"), "node"), "met-keys")
+    texts = rows.select("key", "text").join(broadcast_if_small(wanted), "key").dropDuplicates(["node"])
     fragments = materialize(texts.select("node", F.inline(_fragments()("text"))), "fragments")
 
     alike = _enough(F.col("common"), F.col("n_x"), F.col("n_y"), percent)
