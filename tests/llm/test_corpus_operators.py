@@ -84,6 +84,13 @@ def test_repeated_substrings_stay_in_the_smallest_id_only(rows, docs, no_docs):
     assert suffix_dedup.drop_repeated_substrings(no_docs).count() == 0
 
 
+def test_crowded_names_give_the_same_result(docs, monkeypatch):
+    result = lambda: sorted(map(repr, suffix_dedup.drop_repeated_substrings(docs).drop("doc").collect()))
+    usual = result()
+    monkeypatch.setattr(suffix_dedup, "CHUNK", 0)  # read where the plan is made: every name counts as crowded
+    assert result() == usual
+
+
 def test_swapped_table_cells_are_no_copy(spark):
     rng = random.Random(4)
     cell = lambda: "".join(rng.choices("abcdefgh", k=17))
