@@ -26,8 +26,6 @@ from courtside.session import materialize
 LENGTH, GRAM = 50, 16
 #: Runs or windows, about, that Python hands over at a time.
 CHUNK = 200_000
-#: Longest part of a run, in windows, that is handed over as one piece.
-STRETCH = 4096
 _STEPS = [np.uint64(s) for s in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
 #: The parts of a run are weighted by powers of this number, so that their order counts; and its inverse modulo 2**64.
@@ -37,7 +35,11 @@ _WEIGHTS = np.array([pow(_BASE, i, 2**64) for i in range(1, -(-LENGTH // 8) + 1)
 
 
 def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
-    """(name, content hash, first window, windows) of each run of windows in `text` with the same name."""
+    """(name, content hash, first window, windows) of each run of windows in `text` with the same name.
+
+    Only text that repeats itself, such as a ruled line, has longer runs than LENGTH - GRAM + 1 windows. They are
+    cut into runs of that size, which are equal among each other, however long the line is.
+    """
     grams = np.frombuffer(text, dtype=np.uint8).astype(np.uint64) + np.uint64(1)
     for power, step in enumerate(_STEPS):  # hashes of 2, 4, 8 and 16 bytes
         width = 1 << power
@@ -49,6 +51,8 @@ def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
         names = np.minimum(names[:-shift], names[shift:])
         covered += shift
     starts = np.flatnonzero(np.diff(names, prepend=~names[:1]))
+    parts = -(-np.diff(starts, append=len(names)) // wanted)
+    starts = np.repeat(starts - (np.cumsum(parts) - parts) * wanted, parts) + np.arange(parts.sum()) * wanted
     counts = np.diff(starts, append=len(names))
     power, inverse = (np.multiply.accumulate(np.full(len(grams), base, np.uint64)) for base in (_BASE, _INVERSE))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * power, dtype=np.uint64)])
@@ -110,19 +114,17 @@ def _pieces(text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             for doc, row, body, runs in zip(batch.column("id"), batch.column("row"), bodies, batch.column("runs"), strict=True):
                 data = body.as_py()
                 for run in runs.as_py():
-                    name, start, count = run["name"], run["start"], run["count"]
-                    for at in range(start, start + count, STRETCH):
-                        width = min(STRETCH, start + count - at)
-                        if run["crowded"]:
-                            words = _words(np.frombuffer(data, np.uint8), np.arange(at, at + width))
-                            keys = mix((words * _WEIGHTS).sum(axis=1, dtype=np.uint64)).view(np.int64).tolist()
-                            parts += [(key, data[i:i + LENGTH], doc.as_py(), row.as_py(), i) for i, key in enumerate(keys, at)]
-                        else:
-                            parts.append((name, data[at:at + width + LENGTH - 1], doc.as_py(), row.as_py(), at))
-                        held += width
-                        if held >= CHUNK:
-                            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*parts, strict=True)], names=names)
-                            parts, held = [], 0
+                    start, count = run["start"], run["count"]
+                    if run["crowded"]:
+                        words = _words(np.frombuffer(data, np.uint8), np.arange(start, start + count))
+                        keys = mix((words * _WEIGHTS).sum(axis=1, dtype=np.uint64)).view(np.int64).tolist()
+                        parts += [(key, data[i:i + LENGTH], doc.as_py(), row.as_py(), i) for i, key in enumerate(keys, start)]
+                    else:
+                        parts.append((run["name"], data[start:start + count + LENGTH - 1], doc.as_py(), row.as_py(), start))
+                    held += count
+                    if held >= CHUNK:
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*parts, strict=True)], names=names)
+                        parts, held = [], 0
         if parts:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*parts, strict=True)], names=names)
 

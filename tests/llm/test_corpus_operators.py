@@ -84,6 +84,13 @@ def test_repeated_substrings_stay_in_the_smallest_id_only(rows, docs, no_docs):
     assert suffix_dedup.drop_repeated_substrings(no_docs).count() == 0
 
 
+def test_ruled_lines_of_any_length_count_as_copies(spark):
+    texts = ["=" * 300, "a" + "=" * 120 + "b", "-=" * 90, "=" * 49, "c" + "-=" * 40]
+    found = suffix_dedup.drop_repeated_substrings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    kept = {r.doc_id: bytes(r.kept).decode() for r in found.select("doc.doc_id", "kept").collect()}
+    assert kept == {0: texts[0], 1: "ab", 2: texts[2], 3: texts[3], 4: "c"}
+
+
 def test_crowded_names_give_the_same_result(docs, monkeypatch):
     result = lambda: sorted(map(repr, suffix_dedup.drop_repeated_substrings(docs).drop("doc").collect()))
     usual = result()
