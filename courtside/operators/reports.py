@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from courtside.operators.logistic import LogisticModel
 from courtside.operators.seeds import parse_seeds
 
 
@@ -135,6 +136,20 @@ def closest_matchups(scored: DataFrame, n: int = 20, max_gap: float = 4) -> Data
     )
 
 
+def explain_log_odds(model: LogisticModel, rows: DataFrame) -> DataFrame:
+    """id, log_odds and one effect per differential: what it adds to the log odds that the first-named team wins.
+
+    An effect is the coefficient times the differential's z-score; effects and intercept sum to `log_odds`.
+    """
+    effects = [
+        (F.lit(float(w)) * (F.col(c) - float(mean)) / float(deviation)).alias(c.replace("diff_", "effect_", 1))
+        for c, w, mean, deviation in zip(model.features, model.weights, model.means, model.deviations, strict=True)
+    ]
+    parts = rows.select("id", *effects)
+    names = parts.columns[1:]
+    return parts.select("id", sum(map(F.col, names), F.lit(float(model.intercept))).alias("log_odds"), *names)
+
+
 def feature_importance(coefs: DataFrame) -> DataFrame:
     """Rank features by mean absolute coefficient over fitted models.
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from courtside.operators import coaches as co
 from courtside.operators import games as ga
+from courtside.operators import margins as ma
 from courtside.operators import matchups as mu
+from courtside.operators import opponents as op
 from courtside.operators import profile as pr
 from courtside.operators import ratings as ra
 from courtside.operators import schedule as sc
@@ -103,6 +105,15 @@ def rating_system_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ra.rating_system_backtest(t.system_rankings, t.compact_results, t.tourney_results)
 
 
+def margin_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ma.margin_ratings(Tables(spark, data_dir).compact_results)
+
+
+def common_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return op.common_opponents(t.matchup_requests, t.compact_results)
+
+
 def team_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_of(Tables(spark, data_dir))
 
