@@ -30,7 +30,7 @@ from courtside.session import materialize
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|noscript|template|svg|iframe|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>=]|=(?!\s*[\"'])|=\s*\"[^\"]*\"|=\s*'[^']*')*)>"
     r"|<[!?/a-zA-Z][^>]*>|[^<]+|<", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
@@ -43,8 +43,10 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that end where any other block starts, and those that end where the next of their kind starts.
 LEAVES = HEADINGS | {"p", "hr"}
 SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",)}
-#: Elements that never hold main text.
-APART = frozenset("aside dialog footer form head menu nav".split())
+#: Elements that never hold main text. A form can also wrap the whole page, see `page_blocks`.
+APART = frozenset("aside dialog footer head menu nav".split())
+#: Names that speak of a layout or a subject, not of the part itself.
+OTHER_NAMES = re.compile(r"(?:^|(?<=\s))(?:(?:no|has|with|without)[_-]\S+|social[_-](?:scien|stud|histor|polic|work)\S*)", re.I)
 #: Words in class, id or role that mark such parts.
 APART_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|menu|modal|"
@@ -60,12 +62,14 @@ class Block(NamedTuple):
     text: str
     heading: bool
     in_article: bool
+    in_form: bool = False
 
 
 class _Element(NamedTuple):
     name: str
     path: str
     apart: bool
+    in_form: bool = False
 
 
 def _ends_at(stack: list[_Element], name: str, limits: tuple[str, ...] = ()) -> int | None:
@@ -81,6 +85,7 @@ def _ends_at(stack: list[_Element], name: str, limits: tuple[str, ...] = ()) ->
 def _set_apart(name: str, names: str, in_article: bool) -> bool:
     if name in ("html", "body", "article", "main"):
         return False
+    names = OTHER_NAMES.sub("", names)
     header = not in_article and (name == "header" or bool(HEADER_NAMES.search(names)))
     return name in APART or header or bool(APART_NAMES.search(names))
 
@@ -88,7 +93,8 @@ def _set_apart(name: str, names: str, in_article: bool) -> bool:
 def page_blocks(page: str) -> list[Block]:
     """The blocks of text outside the parts that their markup sets apart, in page order.
 
-    With an <article> or <main> on the page, only the blocks in it.
+    With an <article> or <main> on the page, only the blocks in it. Forms are left out, but not an article
+    inside one, nor a form without which the page has no text: some sites wrap the whole page in a form.
     """
     blocks: list[Block] = []
     stack: list[_Element] = [_Element("", "", False)]
@@ -99,7 +105,7 @@ def page_blocks(page: str) -> list[Block]:
             text = " ".join(html.unescape("".join(words)).split())
             if text:
                 article = any(e.name in ("article", "main") for e in stack)
-                blocks.append(Block(stack[-1].path, text, stack[-1].name in HEADINGS, article))
+                blocks.append(Block(stack[-1].path, text, stack[-1].name in HEADINGS, article, stack[-1].in_form))
         words.clear()
 
     for token in TOKEN.finditer(page):
@@ -124,8 +130,10 @@ def page_blocks(page: str) -> list[Block]:
             names = " ".join(a.strip("\"'") for a in ATTRIBUTE.findall(token[4])) if token[4] else ""
             in_article = any(e.name in ("article", "main") for e in stack)
             stack.append(_Element(name, f"{stack[-1].path}>{name}.{names}",
-                                  stack[-1].apart or _set_apart(name, names, in_article)))
+                                  stack[-1].apart or _set_apart(name, names, in_article),
+                                  name == "form" or (stack[-1].in_form and name not in ("article", "main"))))
     end_block()
+    blocks = [b for b in blocks if not b.in_form] or blocks
     return [b for b in blocks if b.in_article] or blocks
 
 

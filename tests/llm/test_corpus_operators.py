@@ -288,6 +288,17 @@ def test_main_text_leaves_the_template_out(spark):
     assert found[98] == "" and found[99] == "x"
 
 
+@pytest.mark.parametrize("page", [  # made up for this test
+    '<form id="page"><div class="nav">Menu</div><article><p>The story</p><form>Search</form></article></form>',
+    '<form id="page"><div class="nav">Menu</div><p>The story</p><footer>Imprint</footer></form>',
+    '<div class="layout no-sidebar"><p>The story</p></div><div class="sidebar left">Links</div><form>Search</form>',
+    '<article><p class="social-science">The story</p><p class="social-links">Follow us</p></article>',
+    "<p title=it's>The story</p><div class=\"nav\" title='a > b'>Menu</div>",
+])
+def test_what_wraps_or_names_a_story_does_not_drop_it(page):
+    assert [b.text for b in main_text.page_blocks(f"<html><body>{page}</body></html>")] == ["The story"]
+
+
 def test_a_text_on_every_page_is_template_whatever_stands_beside_it(spark):
     page = lambda host, i: (f"http://{host}.example/{i}", f"""<body><article id="post-{i}"><h1>Title {i}</h1><p>Read our other stories.</p>
         <p>Story {i} of {host}</p><p>* * *</p><p>{"Seen twice" if i % 2 else "Seen"}</p><p>* * *</p></article></body>""")
