@@ -113,7 +113,7 @@ def _leader_pairs(sets: DataFrame) -> DataFrame:
 
 def _sides(members: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     """Members outside their leader's group as columns ending in _x, and all members as _y."""
-    own = [c for c in ("node", "n", "common", "root", "others") if c in members.columns]
+    own = [c for c in ("node", "n", "common", "root", "others", "place") if c in members.columns]
     return tuple(side.select(*keys, *[F.col(c).alias(f"{c}_{s}") for c in own])
                  for side, s in ((members.filter("outside"), "x"), (members, "y")))
 
@@ -125,10 +125,11 @@ def _possible(more: Column, percent: int) -> Column:
 
 
 def _sharing_pairs(extra: DataFrame, percent: int) -> DataFrame:
-    """Pairs, repeated, that share a shingle which their leader lacks and could be similar.
+    """Pairs, once for each leader, that share a shingle which their leader lacks and could be similar.
 
     Two sets that need k such shingles in common have one of them among all but the last k - 1 of each,
-    in an order that both follow. So only the rarest ones meet.
+    in an order that both follow. So only the rarest ones meet. Behind the last one in which two sets meet,
+    they share no more than the smaller of what both have left.
     """
     several = extra.groupBy("leader", "shingle").agg(
         F.count(F.lit(1)).alias("sets"), F.max("outside").alias("open"), F.min("root").alias("r1"), F.max("root").alias("r2"),
@@ -139,7 +140,11 @@ def _sharing_pairs(extra: DataFrame, percent: int) -> DataFrame:
         "others": F.count(F.lit(1)).over(each), "place": F.row_number().over(each.orderBy("sets", "shingle")), "needed": needed,
     }).filter("others >= needed and place <= others - greatest(needed, 1) + 1"), "shared-extras")
     x, y = _sides(useful, "leader", "shingle")
-    return x.join(y, ["leader", "shingle"]).filter(_possible(F.least("others_x", "others_y"), percent))
+    met = x.join(y, ["leader", "shingle"]).filter(_possible(F.least("others_x", "others_y"), percent))
+    left = F.least(F.col("others_x") - F.col("place_x"), F.col("others_y") - F.col("place_y"))
+    pair = [f"{c}_{s}" for s in "xy" for c in ("node", "n", "common", "root")]
+    shared = met.groupBy("leader", *pair).agg((F.count(F.lit(1)) + F.min(left)).alias("most"))
+    return shared.filter(_possible(F.col("most"), percent))
 
 
 def _remaining_pairs(compared: DataFrame, roots: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
@@ -166,7 +171,8 @@ def _remaining_pairs(compared: DataFrame, roots: DataFrame, fragments: DataFrame
                        .drop("alone"), "open-sets")
     able = able.join(able.filter("outside").select("leader").distinct(), "leader", "left_semi")
 
-    of_leader = fragments.select(F.col("node").alias("leader"), "fragment", F.col("shingles").alias("known"))
+    leaders = broadcast_if_small(able.select(F.col("leader").alias("node")).distinct())
+    of_leader = fragments.join(leaders, "node", "left_semi").select(F.col("node").alias("leader"), "fragment", F.col("shingles").alias("known"))
     new = F.array_except("shingles", F.coalesce("known", F.array().cast("array<bigint>")))
     extra = materialize(able.join(fragments, "node").join(of_leader, ["leader", "fragment"], "left").select(
         "leader", "node", "n", "common", "root", "outside", F.explode(new).alias("shingle")), "extra-shingles")
@@ -202,7 +208,9 @@ def group_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", p
     compared = materialize(_overlaps(pairs, fragments, sets), "overlaps")
     links = compared.filter(alike).select("x", "y")
     roots = connected_components(links)
-    remaining = _remaining_pairs(compared, roots, fragments, percent)
+    remaining = materialize(_remaining_pairs(compared, roots, fragments, percent), "open-pairs")
+    open_sets = remaining.select(F.col("x").alias("node")).union(remaining.select("y")).distinct()
+    fragments = fragments.join(broadcast_if_small(open_sets), "node", "left_semi")
     more = materialize(_overlaps(remaining, fragments, sets).filter(alike).select("x", "y"), "links")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
