@@ -44,6 +44,15 @@ def test_margin_ratings_are_the_least_squares_solution(spark, games):
     assert margins.margin_ratings(spark.createDataFrame([], GAMES)).count() == 0
 
 
+def test_ratings_do_not_depend_on_how_teams_are_dealt_into_blocks(spark, games):
+    table = spark.createDataFrame(games, GAMES)
+    whole, cut = ({(r.season, r.team_id): r for r in margins.margin_ratings(table, block=size).collect()} for size in (50_000, 3))
+    assert whole.keys() == cut.keys()
+    for key, row in whole.items():
+        assert cut[key].pool_id == row.pool_id
+        assert cut[key].rating == pytest.approx(row.rating, abs=1e-9)
+
+
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
 def test_common_opponents_match_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
