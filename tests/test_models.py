@@ -17,7 +17,7 @@ from courtside.operators import ensemble as en
 from courtside.operators import evaluation as ev
 from courtside.operators import learners as ln
 from courtside.operators import validation as va
-from courtside.operators.boosting import fit_boosted
+from courtside.operators.boosting import _node_splits, _splits, fit_boosted
 from courtside.operators.logistic import fit_logistic
 from courtside.operators.scorer import model_from_dict, with_score
 from courtside.schemas import DIFF_FEATURES, GAME_KEY
@@ -234,3 +234,10 @@ def test_boosting_splits_on_the_one_feature_that_decides(spark):
     assert np.isclose(fitted.start, np.log(0.4 / 0.6))
     assert np.isclose(margin[0.0], fitted.start + value[0]) and np.isclose(margin[99.0], fitted.start + value[1])
     assert value[0] < 0 < value[1]
+
+
+def test_splits_of_sums_held_by_several_tasks_are_those_of_their_total(spark):
+    sums = np.random.default_rng(3).uniform(0, 9, size=(5, 3, 2, 4, 6, 32))  # task, weight, subset, node, feature, bin
+    found = _node_splits(spark.sparkContext.parallelize(range(5), 5), lambda task: sums[task], 2, 4)
+    for part, whole in zip(found, _splits(np.add.reduce(list(sums))), strict=True):
+        np.testing.assert_array_equal(part, whole)
