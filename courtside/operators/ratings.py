@@ -12,9 +12,9 @@ def rank_periods(rankings: DataFrame, day_cutoff: int = SELECTION_DAY) -> DataFr
     """Each rank with the days on which it was a system's latest one for the team: after `since`, up to `until`.
 
     `until` is null for the last rank up to the cutoff. A team has one rank per day and system, so a
-    window holds at most a season's days.
+    window holds at most a season's days. Rows are dealt by season and team once, which serves the joins with games too.
     """
-    daily = rankings.where(F.col("ranking_day_num") <= day_cutoff).groupBy(
+    daily = rankings.where(F.col("ranking_day_num") <= day_cutoff).repartition("season", "team_id").groupBy(
         "season", "system_name", "team_id", F.col("ranking_day_num").alias("since")).agg(F.min("ordinal_rank").alias("rank"))
     order = Window.partitionBy("season", "system_name", "team_id").orderBy("since")
     return daily.withColumn("until", F.lead("since").over(order))
@@ -28,11 +28,13 @@ def rating_system_backtest(rankings: DataFrame, regular: DataFrame, tourney: Dat
     """
     game = ["season", "stage", "day_num", "w_team_id", "l_team_id"]
     games = regular.withColumn("stage", F.lit("regular")).select(game).union(tourney.withColumn("stage", F.lit("tourney")).select(game)).distinct()
-    side = lambda team, won: F.struct(F.col(team).alias("team_id"), F.lit(won).alias("won"))
-    views = games.select(*game, F.inline(F.array(side("w_team_id", True), side("l_team_id", False))))
     known = (F.col("day_num") > F.col("since")) & (F.col("until").isNull() | (F.col("day_num") <= F.col("until")))
-    judged = views.join(rank_periods(rankings), ["season", "team_id"]).where(known).groupBy(*game, "system_name").agg(
-        F.max(F.when(F.col("won"), F.col("rank"))).alias("winner"), F.max(F.when(~F.col("won"), F.col("rank"))).alias("loser")
+    periods = rank_periods(rankings.where("system_name is not null"))
+    ranked = lambda of, team: of.join(periods.withColumnRenamed("team_id", team), ["season", team]).where(known)
+    # a game carries its winner's ranks to the loser's as one row, not one for each system
+    winners = ranked(games, "w_team_id").groupBy(*game).agg(F.map_from_entries(F.collect_list(F.struct("system_name", "rank"))).alias("winners"))
+    judged = ranked(winners, "l_team_id").select(
+        "season", "stage", "system_name", F.try_element_at("winners", F.col("system_name")).alias("winner"), F.col("rank").alias("loser")
     ).where("winner is not null and loser is not null")
     counts = judged.groupBy("season", "stage", "system_name").agg(
         F.count(F.lit(1)).alias("n_games"), F.count_if(F.col("winner") < F.col("loser")).alias("n_right"),

@@ -5,6 +5,7 @@ The small tables in this file are made up for the tests.
 
 import itertools
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -148,3 +149,9 @@ def test_the_forecast_report_covers_every_request(spark, request, which):
         seeds = infer_seeds(Tables(spark, data_dir).system_rankings).where(F.col("season") == r.season)
         assert [(s.seed, s.team_id) for s in r.seed_field] == [
             (s.seed, s.team_id) for s in seeds.orderBy("seed_num", "seed_region").collect()]
+
+
+def test_games_are_not_shuffled_once_for_each_rating_system(spark, sf_dir, capsys):
+    fp.rating_system_backtest(spark, sf_dir).explain()
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", capsys.readouterr().out)
+    assert dealt and not [keys for keys in dealt if "w_team_id" in keys and "system_name" in keys]
