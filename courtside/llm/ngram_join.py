@@ -82,8 +82,9 @@ def _fragments():
 def _overlaps(pairs: DataFrame, fragments: DataFrame, sizes: DataFrame) -> DataFrame:
     """`pairs` (x, y) with their sizes and `common`, the overlap summed over their fragments."""
     left = fragments.select(F.col("node").alias("x"), "fragment", F.col("shingles").alias("of_x"))
+    left = left.join(broadcast_if_small(pairs.select("x").distinct()), "x", "left_semi")  # leaders are far fewer than sets
     right = fragments.select(F.col("node").alias("y"), "fragment", F.col("shingles").alias("of_y"))
-    partial = pairs.join(right, "y").join(left, ["x", "fragment"]).select(
+    partial = right.join(broadcast_if_small(pairs), "y").join(left, ["x", "fragment"]).select(
         "x", "y", F.size(F.array_intersect("of_x", "of_y")).alias("common"))
     common = partial.groupBy("x", "y").agg(F.sum("common").alias("common"))
     n = lambda c: sizes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"))
@@ -163,7 +164,7 @@ def _remaining_pairs(compared: DataFrame, roots: DataFrame, fragments: DataFrame
     # an open group has a set outside the leader's group, and another one to pair it with
     several = state.groupBy("leader").agg(F.max("outside").alias("mixed"), F.min("root").alias("r1"), F.max("root").alias("r2"))
     state = state.join(several.filter("mixed and r1 != r2").select("leader"), "leader", "left_semi")
-    open_fragments = fragments.join(state.select("node").distinct(), "node", "left_semi")
+    open_fragments = fragments.join(broadcast_if_small(state.select("node").distinct()), "node", "left_semi")
     alone = (open_fragments.select("node", F.explode("shingles").alias("shingle"))
              .groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.min("node").alias("node"))
              .filter("sets = 1").groupBy("node").agg(F.count(F.lit(1)).alias("alone")))
@@ -174,7 +175,7 @@ def _remaining_pairs(compared: DataFrame, roots: DataFrame, fragments: DataFrame
     leaders = broadcast_if_small(able.select(F.col("leader").alias("node")).distinct())
     of_leader = fragments.join(leaders, "node", "left_semi").select(F.col("node").alias("leader"), "fragment", F.col("shingles").alias("known"))
     new = F.array_except("shingles", F.coalesce("known", F.array().cast("array<bigint>")))
-    extra = materialize(able.join(fragments, "node").join(of_leader, ["leader", "fragment"], "left").select(
+    extra = materialize(fragments.join(broadcast_if_small(able), "node").join(of_leader, ["leader", "fragment"], "left").select(
         "leader", "node", "n", "common", "root", "outside", F.explode(new).alias("shingle")), "extra-shingles")
 
     a, b = _sides(able.filter(100 * F.col("common") >= percent * F.col("n")), "leader")

@@ -166,6 +166,21 @@ def test_no_link_is_lost_in_a_crowd_of_near_copies(spark):
     assert found_components(spark.createDataFrame([(i, t, "k", 1) for i, t in rows], SCHEMA)) == expected
 
 
+def test_shingle_lists_stay_in_place_when_few_pairs_are_compared(spark, capsys):
+    fragments = spark.createDataFrame([(1, 0, [1, 2, 3]), (1, 1, [7]), (2, 0, [2, 3]), (2, 1, [7, 8]), (3, 0, [9])],
+                                      "node long, fragment int, shingles array<long>")
+    sizes = spark.createDataFrame([(1, 4), (2, 4), (3, 1)], "node long, n long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = ngram_join._overlaps(spark.createDataFrame([(1, 2), (1, 3)], "x long, y long"), fragments, sizes)
+        assert {(r.x, r.y, r.common) for r in found.collect()} == {(1, 2, 3), (1, 3, 0)}
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin [y#" in capsys.readouterr().out
+
+
 def test_items_are_found_inside_documents(spark, rows, docs, no_docs):
     long_text = rows[16][1].split()
     items = [(1, " ".join(long_text[100:130])), (2, " ".join(long_text[200:226] + ["other"] * 4)), (3, "w1 nowhere w2 w3 w4 w5 w6"),
