@@ -6,6 +6,7 @@ label drawn from a known logistic model, spread over ten seasons.
 
 import json
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from courtside.operators import validation as va
 from courtside.operators.boosting import _node_splits, _splits, fit_boosted
 from courtside.operators.logistic import fit_logistic
 from courtside.operators.scorer import model_from_dict, with_score
+from courtside.plans import models
 from courtside.schemas import DIFF_FEATURES, GAME_KEY
 
 N_ROWS = 400
@@ -241,3 +243,11 @@ def test_splits_of_sums_held_by_several_tasks_are_those_of_their_total(spark):
     found = _node_splits(spark.sparkContext.parallelize(range(5), 5), lambda task: sums[task], 2, 4)
     for part, whole in zip(found, _splits(np.add.reduce(list(sums))), strict=True):
         np.testing.assert_array_equal(part, whole)
+
+
+def test_few_training_rows_from_many_files_are_read_by_one_task(table, monkeypatch):
+    games = table[-1]
+    monkeypatch.setattr(models.mu, "training_matchups", lambda results, profile: games.repartition(12))
+    rows = models.training_rows(SimpleNamespace(tourney_results=None), profile=games)
+    assert rows.rdd.getNumPartitions() == 1
+    assert sorted(rows.collect()) == sorted(games.select(rows.columns).collect())
