@@ -166,6 +166,22 @@ def test_no_link_is_lost_in_a_crowd_of_near_copies(spark):
     assert found_components(spark.createDataFrame([(i, t, "k", 1) for i, t in rows], SCHEMA)) == expected
 
 
+def test_sets_alike_only_to_their_leader_are_not_compared_with_each_other(spark):
+    rng = random.Random(5)
+    hashes = lambda n: [rng.randrange(-2**63, 2**63) for _ in range(n)]
+    leader, others = hashes(120), hashes(60)
+    sets = {0: set(leader), **{i: {*rng.sample(leader, 100), *rng.sample(others, 20)} for i in range(1, 60)}}
+    sets[60] = {*sorted(sets[1])[5:], *hashes(5)}
+    alike = {(x, y) for x in sets for y in sets if 0 < x < y and 100 * len(sets[x] & sets[y]) >= 75 * len(sets[x] | sets[y])}
+    assert alike == {(1, 60)}
+    fragments = spark.createDataFrame([(i, 0, sorted(s)) for i, s in sets.items()], "node long, fragment int, shingles array<long>")
+    compared = spark.createDataFrame([(0, i, len(sets[0] & s), 120, 120) for i, s in sets.items() if i],
+                                     "x long, y long, common long, n_x long, n_y long")
+    roots = spark.createDataFrame([], "node long, root long")
+    found = {tuple(r) for r in ngram_join._remaining_pairs(compared, roots, fragments, 75).collect()}
+    assert alike <= found and len(found) < 10
+
+
 def test_shingle_lists_stay_in_place_when_few_pairs_are_compared(spark, capsys):
     fragments = spark.createDataFrame([(1, 0, [1, 2, 3]), (1, 1, [7]), (2, 0, [2, 3]), (2, 1, [7, 8]), (3, 0, [9])],
                                       "node long, fragment int, shingles array<long>")
