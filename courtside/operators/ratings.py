rating_system_backtest: list a team's ranks once per season, not per game

Symptom: tasks that match games with the winner's ranks spill to disk once a task holds about 1.2 million ranks.
Evidence: the ranks were grouped again for every game, so each task sorted games times systems; two hash maps and a second sort of all ranks lay beside that. With 15.8 million ranks, 2.4 million games and about 500 MB a task, 447 MB spilled.
Fix: ranks are sorted once by season, team and system, listed once per team and season, and each game picks those that held on its day. Of several ranks on one day the smallest still counts.
Effect: at 1 GB of input CPU 1200 -> 768 s, shuffle 2.25 -> 2.28 GB, spill 3.47 -> 0.24 GB, read 0.45 -> 0.45 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 2282 -> 807 MB; at 6 GB of input CPU 5327 -> 3357 s, shuffle 13.84 -> 14.10 GB, spill 22.35 -> 1.89 GB, read 2.72 -> 2.72 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 2282 -> 807 MB; with hot keys, at 1 GB of input CPU 1076 -> 835 s, shuffle 2.25 -> 2.28 GB, spill 3.16 -> 0.24 GB, read 0.45 -> 0.45 GB, longest task 45 -> 30 s, peak JVM execution memory of a task 2282 -> 807 MB.

@@ -11,13 +11,13 @@ from courtside.operators.seeds import SELECTION_DAY
 def rank_periods(rankings: DataFrame, day_cutoff: int = SELECTION_DAY) -> DataFrame:
     """Each rank with the days on which it was a system's latest one for the team: after `since`, up to `until`.
 
-    `until` is null for the last rank up to the cutoff. A team has one rank per day and system, so a
-    window holds at most a season's days. Rows are dealt by season and team once, which serves the joins with games too.
+    `until` is null for the last rank up to the cutoff. Of several ranks on one day the smallest stays. Rows are dealt and
+    sorted by season and team once, which serves the joins with games too.
     """
-    daily = rankings.where(F.col("ranking_day_num") <= day_cutoff).repartition("season", "team_id").groupBy(
-        "season", "system_name", "team_id", F.col("ranking_day_num").alias("since")).agg(F.min("ordinal_rank").alias("rank"))
-    order = Window.partitionBy("season", "system_name", "team_id").orderBy("since")
-    return daily.withColumn("until", F.lead("since").over(order))
+    dealt = rankings.where(F.col("ranking_day_num") <= day_cutoff).repartition("season", "team_id").select(
+        "season", "system_name", "team_id", F.col("ranking_day_num").alias("since"), F.col("ordinal_rank").alias("rank"))
+    order = Window.partitionBy("season", "team_id", "system_name").orderBy("since", F.desc_nulls_first("rank"))
+    return dealt.withColumn("until", F.lead("since").over(order)).where("until is null or until > since")
 
 
 def rating_system_backtest(rankings: DataFrame, regular: DataFrame, tourney: DataFrame) -> DataFrame:
@@ -28,12 +28,15 @@ def rating_system_backtest(rankings: DataFrame, regular: DataFrame, tourney: Dat
     """
     game = ["season", "stage", "day_num", "w_team_id", "l_team_id"]
     games = regular.withColumn("stage", F.lit("regular")).select(game).union(tourney.withColumn("stage", F.lit("tourney")).select(game)).distinct()
-    known = (F.col("day_num") > F.col("since")) & (F.col("until").isNull() | (F.col("day_num") <= F.col("until")))
+    holds = lambda since, until: (F.col("day_num") > since) & (until.isNull() | (F.col("day_num") <= until))
     periods = rank_periods(rankings.where("system_name is not null"))
-    ranked = lambda of, team: of.join(periods.withColumnRenamed("team_id", team), ["season", team]).where(known)
-    # a game carries its winner's ranks to the loser's as one row, not one for each system
-    winners = ranked(games, "w_team_id").groupBy(*game).agg(F.map_from_entries(F.collect_list(F.struct("system_name", "rank"))).alias("winners"))
-    judged = ranked(winners, "l_team_id").select(
+    # the winner's ranks are listed once for its season: listed for each game, they fill a task with games times systems
+    listed = periods.groupBy("season", F.col("team_id").alias("w_team_id")).agg(
+        F.collect_list(F.struct("system_name", "rank", "since", "until")).alias("ranks"), F.min("since").alias("first"))
+    latest = F.transform(F.filter("ranks", lambda r: holds(r["since"], r["until"])), lambda r: F.struct(r["system_name"], r["rank"]))
+    # a game carries them to the loser's as one row, not one for each system
+    winners = games.join(listed, ["season", "w_team_id"]).where("day_num > first").select(*game, F.map_from_entries(latest).alias("winners"))
+    judged = winners.join(periods.withColumnRenamed("team_id", "l_team_id"), ["season", "l_team_id"]).where(holds(F.col("since"), F.col("until"))).select(
         "season", "stage", "system_name", F.try_element_at("winners", F.col("system_name")).alias("winner"), F.col("rank").alias("loser")
     ).where("winner is not null and loser is not null")
     counts = judged.groupBy("season", "stage", "system_name").agg(

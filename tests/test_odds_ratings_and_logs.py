@@ -155,3 +155,20 @@ def test_games_are_not_shuffled_once_for_each_rating_system(spark, sf_dir, capsy
     fp.rating_system_backtest(spark, sf_dir).explain()
     dealt = re.findall(r"hashpartitioning\(([^)]*)\)", capsys.readouterr().out)
     assert dealt and not [keys for keys in dealt if "w_team_id" in keys and "system_name" in keys]
+
+
+def test_ranks_are_listed_once_for_a_season_not_for_each_game(spark, sf_dir, capsys):
+    fp.rating_system_backtest(spark, sf_dir).explain()
+    grouped = re.findall(r"ObjectHashAggregate\(keys=\[([^\]]*)\]", capsys.readouterr().out)
+    assert grouped and not [keys for keys in grouped if "day_num" in keys]
+
+
+def test_odd_ranks_are_read_as_the_smallest_of_their_day(spark):
+    ranks = [(2001, 10, "A", 1, 5), (2001, 10, "A", 1, 8), (2001, 10, "A", 1, 5), (2001, 10, "A", 1, None), (2001, 10, "A", 2, 6),
+             (2001, 10, "B", 1, 3), (2001, 12, "B", 1, None), (2001, 10, "B", 2, 4), (2001, 10, None, 1, 1), (2001, 10, None, 2, 2),
+             (None, 10, "A", 1, 1), (2001, None, "A", 1, 1), (2001, 10, "A", None, 1)]
+    games = [(2001, 11, 1, 2), (2001, 13, 2, 1), (2001, 10, 1, 2), (None, 11, 1, 2), (2001, None, 1, 2), (2001, 11, None, 2), (2001, 11, 1, 1)]
+    table = spark.createDataFrame(ranks, "season int, ranking_day_num int, system_name string, team_id bigint, ordinal_rank int")
+    played = spark.createDataFrame(games, "season int, day_num int, w_team_id bigint, l_team_id bigint")
+    found = sorted(tuple(r) for r in ratings.rating_system_backtest(table, played, played.limit(0)).collect())
+    assert found == [(2001, "regular", "A", 3, 1, 1, 0.5), (2001, "regular", "B", 2, 1, 1, 0.75)]
