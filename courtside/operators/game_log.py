@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.schemas import BOX_SCORE_COUNTS
+from courtside.session import materialize
 
 RESULT = ["w_team_id", "w_score", "l_team_id", "l_score", "w_loc", "num_ot"]
 BOX = [f"{side}_{count}" for side in ("w", "l") for count in BOX_SCORE_COUNTS]
@@ -38,17 +39,22 @@ def reconcile_games(compact: DataFrame, detailed: DataFrame) -> GameLog:
 
     A game is sound if all its rows agree in winner, scores, place and overtimes, its teams differ and the
     winner scored more. It has its box score (`has_box`, 24 counts) if the detailed feed has it; missing counts
-    don't make it unsound. Both feeds are reduced to one row per game before they meet.
+    don't make it unsound. Both feeds are reduced to one row per game before they meet. The judged games are stored, so
+    that this happens once, and the keys of the unsound ones apart, so that Spark knows how many there are when it joins them.
     """
-    result = F.struct(*RESULT)
+    result = F.struct(*[c for c in RESULT if c != "l_team_id"])  # the key holds both teams
     box = lambda value: F.struct(*[value(c).alias(c) for c in BOX])
     both = compact.select(*_key(), result.alias("result"), F.lit(None).cast(detailed.select(box(F.col)).schema[0].dataType).alias("box")).union(
         detailed.select(*_key(), result.alias("result"), box(F.col).alias("box")))
     judged = both.groupBy("season", "day_num", "lo", "hi").agg(
         F.min("result").alias("result"), F.max("result").alias("other"), F.max("box").alias("box"))
     sound = F.coalesce(F.col("result").eqNullSafe(F.col("other")) & (F.col("lo") != F.col("hi")) & F.expr("result.w_score > result.l_score"), F.lit(False))
-    games = judged.where(sound).select("season", "day_num", "result.*", F.col("box").isNotNull().alias("has_box"), "box.*")
-    unsound = judged.where(~sound).select("season", "day_num", "lo", "hi")
+    loser = F.when(F.col("result.w_team_id") == F.col("lo"), F.col("hi")).otherwise(F.col("lo"))
+    stored = materialize(judged.select(
+        "season", "day_num", "lo", "hi", sound.alias("sound"), "result.*", loser.alias("l_team_id"),
+        F.col("box").isNotNull().alias("has_box"), "box.*"), "judged-games")
+    games = stored.where("sound").select("season", "day_num", *RESULT, "has_box", *BOX)
+    unsound = materialize(stored.where("not sound").select("season", "day_num", "lo", "hi"), "unsound-games")
     return GameLog(games, _rows_of(compact, unsound), _rows_of(detailed, unsound))
 
 

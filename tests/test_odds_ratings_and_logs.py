@@ -172,3 +172,26 @@ def test_odd_ranks_are_read_as_the_smallest_of_their_day(spark):
     played = spark.createDataFrame(games, "season int, day_num int, w_team_id bigint, l_team_id bigint")
     found = sorted(tuple(r) for r in ratings.rating_system_backtest(table, played, played.limit(0)).collect())
     assert found == [(2001, "regular", "A", 3, 1, 1, 0.5), (2001, "regular", "B", 2, 1, 1, 0.75)]
+
+
+def test_few_contradictory_games_are_found_without_dealing_out_both_feeds(spark, sf_dir, capsys):
+    t = Tables(spark, sf_dir)
+    log = game_log.reconcile_games(t.compact_results, t.detailed_results)
+    for table in (log.games, log.unsound_compact, log.unsound_detailed):
+        table.explain()
+    plans = capsys.readouterr().out
+    assert "Scan parquet" in plans and "hashpartitioning" not in plans
+
+
+def test_games_with_missing_values_are_judged_as_any_other(spark, sf_dir):
+    """The games are made up for the test: (season, day, winner, score, loser, score, place, overtimes)."""
+    t = Tables(spark, sf_dir)
+    sound = [(2001, 1, 7, 70, 3, 60, None, None), (None, 1, 3, 70, 7, 60, "H", 0), (2001, None, 3, 70, 7, 60, "H", 0)]
+    unsound = [(2001, 2, None, 70, 3, 60, "H", 0), (2001, 3, 3, 70, None, 60, "H", 0), (2001, 4, None, 70, None, 60, "H", 0), (2001, 5, 3, None, 7, 60, "H", 0),
+               (2001, 6, 3, 70, 3, 60, "H", 0), (2001, 7, 3, 60, 7, 60, "H", 0), (2001, 8, 3, 70, 7, 60, "H", 0), (2001, 8, 3, 70, 7, 60, None, 0)]
+    feed = spark.createDataFrame([(*g, None) for g in [*sound, *sound, *unsound, unsound[0]]], t.compact_results.schema)
+    log = game_log.reconcile_games(feed, t.detailed_results.limit(0))
+    rows = lambda table: sorted((tuple(r)[:8] for r in table.collect()), key=str)
+    assert rows(log.games.select(feed.columns[:8])) == sorted(sound, key=str)
+    assert rows(log.unsound_compact) == sorted([*unsound, unsound[0]], key=str)
+    assert log.unsound_detailed.count() == 0
