common_opponents: compare only games of requested seasons

Symptom: the job shuffles about seven times what it reads.
Evidence: games of all seasons were dealt out three times though requests name only some seasons, and each request took the first team's whole record to the second team's, meetings included.
Fix: games are first filtered by the requested seasons, a list of a few years that is broadcast. Meetings are read where the first team's record is, and only its margins go on.
Effect: at 1 GB of input CPU 536 -> 366 s, shuffle 1.95 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 380 -> 219 MB; at 6 GB of input CPU 2247 -> 1129 s, shuffle 12.17 -> 5.41 GB, spill 1.73 -> 0.00 GB, read 0.43 -> 0.50 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 1275 -> 537 MB; with hot keys, at 1 GB of input CPU 452 -> 383 s, shuffle 1.95 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.08 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 380 -> 219 MB.

@@ -9,17 +9,19 @@ from courtside.operators.matchups import parse_matchup_ids
 
 
 def season_records(games: DataFrame) -> DataFrame:
-    """season, team_id and `met`: per opponent, games, wins and mean score margin, in the order of opponent ids.
+    """season, team_id and two maps in the order of opponent ids: `met` has games and wins, `margins` the mean score margin.
 
-    Repeated rows of a game count once. A team plays at most once a day, so `met` has at most a season's days.
+    Repeated rows of a game count once. A team plays at most once a day, so a map has at most a season's days.
     """
     played = games.select("season", "day_num", "w_team_id", "l_team_id", (F.col("w_score") - F.col("l_score")).alias("by")).distinct()
     side = lambda team, opponent, margin: F.struct(F.col(team).alias("team_id"), F.col(opponent).alias("opp_id"), margin.alias("margin"))
     views = played.select("season", F.inline(F.array(side("w_team_id", "l_team_id", F.col("by")), side("l_team_id", "w_team_id", -F.col("by")))))
     against = views.groupBy("season", "team_id", "opp_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("margin") > 0).alias("wins"), F.avg("margin").alias("margin"))
-    entry = F.struct("opp_id", F.struct("n", "wins", "margin"))
-    return against.groupBy("season", "team_id").agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("met"))
+    entries = F.array_sort(F.collect_list(F.struct("opp_id", "n", "wins", "margin")))
+    return against.groupBy("season", "team_id").agg(entries.alias("faced")).select(
+        "season", "team_id", F.map_from_arrays("faced.opp_id", F.transform("faced", lambda f: F.struct(f["n"], f["wins"]))).alias("met"),
+        F.map_from_arrays("faced.opp_id", "faced.margin").alias("margins"))
 
 
 def common_opponents(requests: DataFrame, games: DataFrame) -> DataFrame:
@@ -27,18 +29,21 @@ def common_opponents(requests: DataFrame, games: DataFrame) -> DataFrame:
 
     Every common opponent weighs once, however often it was played. Margins and edge are null without one.
     """
-    records = season_records(games)
-    of = lambda team: records.select("season", F.col("team_id").alias(team), F.col("met").alias(f"{team}_met"))
-    both = parse_matchup_ids(requests.select("id").distinct()).join(of("t1"), ["season", "t1"], "left").join(of("t2"), ["season", "t2"], "left")
-    shared = F.array_except(F.array_intersect(F.map_keys("t1_met"), F.map_keys("t2_met")), F.array("t1", "t2"))
-    compared = both.withColumn("shared", F.coalesce(shared, F.array().cast("array<bigint>"))).withColumn(
-        "meetings", F.try_element_at("t1_met", F.col("t2")))
-    total = lambda met: F.aggregate("shared", F.lit(0.0), lambda sum_, opponent: sum_ + F.element_at(met, opponent)["margin"])
-    mean = lambda met: F.when(F.size("shared") > 0, total(met) / F.size("shared"))
+    asked = parse_matchup_ids(requests.select("id").distinct())
+    seasons = F.broadcast(asked.select("season").distinct())  # a few years, however many games and requests there are
+    records = season_records(games.join(seasons, "season", "left_semi"))
+    of = lambda team: records.select("season", F.col("team_id").alias(team), "met", F.col("margins").alias(f"{team}_margins"))
+    # only the margins go on to the second team's: the meetings are read where the first team's record is at hand
+    one = asked.join(of("t1"), ["season", "t1"], "left").withColumn("meetings", F.try_element_at("met", F.col("t2"))).drop("met")
+    both = one.join(of("t2").drop("met"), ["season", "t2"], "left")
+    shared = F.array_except(F.array_intersect(F.map_keys("t1_margins"), F.map_keys("t2_margins")), F.array("t1", "t2"))
+    compared = both.withColumn("shared", F.coalesce(shared, F.array().cast("array<bigint>")))
+    total = lambda margins: F.aggregate("shared", F.lit(0.0), lambda sum_, opponent: sum_ + F.element_at(margins, opponent))
+    mean = lambda margins: F.when(F.size("shared") > 0, total(margins) / F.size("shared"))
     count = lambda name: F.coalesce(F.col("meetings")[name], F.lit(0)).cast("bigint")
     return compared.select(
         "id", "season", "t1", "t2", count("n").alias("n_meetings"), count("wins").alias("t1_wins"),
-        F.size("shared").cast("bigint").alias("n_common"), mean("t1_met").alias("t1_margin"), mean("t2_met").alias("t2_margin"),
+        F.size("shared").cast("bigint").alias("n_common"), mean("t1_margins").alias("t1_margin"), mean("t2_margins").alias("t2_margin"),
     ).withColumn("edge", F.col("t1_margin") - F.col("t2_margin"))
 
 

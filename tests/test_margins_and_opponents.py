@@ -1,6 +1,7 @@
 """Margin ratings, common opponents and explained forecasts. The small tables in this file are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -69,6 +70,22 @@ def test_naming_the_teams_in_the_other_order_negates_the_edge(spark, games):
         assert (apart.n_meetings, apart.n_common, apart.t1_margin, apart.edge) == (0, 0, None, None)
 
 
+
+def test_only_games_of_requested_seasons_are_compared(spark, sf_dir, capsys):
+    fp.common_opponents(spark, sf_dir).explain()
+    assert re.search(r"BroadcastHashJoin \[season.*LeftSemi", capsys.readouterr().out)
+
+
+def test_odd_games_and_requests_are_compared_as_any_other(spark):
+    played = [(2001, 1, 1, 70, 3, 60), (2001, 1, 1, 70, 3, 60), (2001, 2, 2, 80, 3, 60), (2001, 3, 1, None, 4, 60), (2001, 4, 2, 66, 4, 60),
+              (2001, 5, 2, 90, 1, 60), (None, 6, 1, 70, 2, 60), (2002, 1, 1, 70, 2, 60), (2003, 1, 5, 71, 6, 70), (2003, 2, 7, 75, 6, 70)]
+    asked = spark.createDataFrame([("2001_1_2",), ("2001_1_2",), ("2001_3_4",), ("2003_5_7",), ("2009_1_2",)], "id string")
+    found = {r.id: tuple(r)[4:] for r in opponents.common_opponents(asked, spark.createDataFrame(played, GAMES)).collect()}
+    assert found == {"2001_1_2": (1, 0, 2, None, 13.0, None), "2001_3_4": (0, 0, 2, -15.0, None, None),
+                     "2003_5_7": (0, 0, 1, 1.0, 5.0, -4.0), "2009_1_2": (0, 0, 0, None, None, None)}
+    assert opponents.common_opponents(asked.limit(0), spark.createDataFrame(played, GAMES)).count() == 0
+
+
 def test_effects_add_up_to_the_log_odds(spark):
     model = LogisticModel(["diff_sos", "diff_tempo"], np.array([1.0, 2.0]), np.array([2.0, 4.0]), np.array([0.5, -1.0]), 0.25)
     rows = spark.createDataFrame([("2001_1_2", 3.0, 10.0)], "id string, diff_sos double, diff_tempo double")
